@@ -138,3 +138,74 @@ def top_ips_all_windows(
 ) -> DataFrame:
     """The ``k`` busiest (window, address) pairs over all windows together."""
     return top_ips_windowed(df, size, at_least, k, scope="global", ts=ts)
+
+
+# --- DuckDB statements of the same results, used as test oracles. ----------
+# They read the ``topic_messages`` view through the decoding statement.
+
+
+def _with_decoded(body: str) -> str:
+    from accesslens.sources.topic import DECODE_TOPIC_MESSAGES_SQL
+
+    return f"WITH decoded AS ({DECODE_TOPIC_MESSAGES_SQL})\n{body}"
+
+
+def _w(seconds: int) -> str:
+    us = seconds * 1_000_000
+    start = f"make_timestamp(CAST(floor(epoch_us(event_time) / {us}) AS BIGINT) * {us})"
+    end = f"make_timestamp(CAST(floor(epoch_us(event_time) / {us}) AS BIGINT) * {us} + {us})"
+    return f"{start} AS window_start, {end} AS window_end"
+
+
+STATUS_BREAKDOWN_SQL = _with_decoded(
+    f"""
+SELECT {_w(60)}, status AS status_code, count(*) AS request_count, sum(body_bytes_sent) AS total_bytes,
+       avg(body_bytes_sent) AS avg_bytes, max(http_user_agent) AS top_user_agent
+FROM decoded GROUP BY 1, 2, status
+"""
+)
+
+_CLASSES_SQL = _with_decoded(
+    f"""
+, e AS (
+  SELECT {_w(30)}, CASE WHEN status >= 500 THEN '5xx_Server_Error' ELSE '4xx_Client_Error' END AS error_type,
+         request, http_user_agent
+  FROM decoded WHERE status >= 400)
+, g AS (
+  SELECT window_start, window_end, error_type, count(*) AS error_count, max(request) AS sample_uri,
+         max(http_user_agent) AS sample_user_agent
+  FROM e GROUP BY window_start, window_end, error_type)
+, s AS (
+  SELECT *, 100.0 * error_count / sum(error_count) OVER (PARTITION BY window_start) AS error_rate FROM g)
+"""
+)
+
+ERROR_CLASS_SHARE_SQL = f"""{_CLASSES_SQL}
+SELECT window_start, window_end, error_type, error_count, error_rate, sample_uri, sample_user_agent
+FROM s WHERE error_count > 0
+"""
+
+ERROR_CLASS_ALERTS_SQL = f"""{_CLASSES_SQL}
+SELECT window_start, window_end, error_type, error_count, error_rate, sample_uri, sample_user_agent
+FROM s WHERE error_count > 5
+"""
+
+_ADDRESS_WINDOWS_SQL = _with_decoded(
+    f"""
+, a AS (
+  SELECT {_w(120)}, remote_addr AS top_item, count(*) AS request_count, sum(body_bytes_sent) AS total_bytes
+  FROM decoded GROUP BY 1, 2, remote_addr HAVING count(*) >= 10)
+"""
+)
+
+TOP_IPS_WINDOWED_SQL = f"""{_ADDRESS_WINDOWS_SQL}
+SELECT window_start, window_end, 'TOP_IP' AS analysis_type, top_item, request_count, total_bytes,
+       CAST(1 AS BIGINT) AS unique_ips
+FROM a QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY request_count DESC, top_item) <= 5
+"""
+
+TOP_IPS_ALL_WINDOWS_SQL = f"""{_ADDRESS_WINDOWS_SQL}
+SELECT window_start, window_end, 'TOP_IP' AS analysis_type, top_item, request_count, total_bytes,
+       CAST(1 AS BIGINT) AS unique_ips
+FROM a ORDER BY request_count DESC, window_start, top_item LIMIT 5
+"""

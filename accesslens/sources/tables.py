@@ -36,9 +36,20 @@ def read_table(
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(path)
+        if is_directory(spark, path):
+            return reader.parquet(path)
+        # A single-file table: watch its folder, restricted to that file name.
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(warehouse)
     return spark.read.schema(schema).parquet(path)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def read_access_log(spark: SparkSession, warehouse: str, streaming: bool = False) -> DataFrame:
     return read_table(spark, warehouse, "access_log", streaming)

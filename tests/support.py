@@ -26,6 +26,8 @@ def duck(warehouse: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, dt.datetime):
@@ -52,7 +54,7 @@ def _spark_rows(df: DataFrame) -> list[tuple]:
             cols.append(F.col(f.name))
     out = []
     for row in df.select(*cols).collect():
-        out.append(tuple(_norm(x.asDict(recursive=True) if hasattr(x, "asDict") else x) for x in row))
+        out.append(tuple(_norm(x) for x in row))
     return out
 
 
