@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.operators import alerts, windows
+from accesslens.operators import alerts, anomaly, windows
 from accesslens.operators.conform import conform_access_log, derive_request_fields
 from accesslens.sources.tables import read_table
 
@@ -99,3 +99,7 @@ def bot_alerts_job(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def session_insights_job(spark: SparkSession, warehouse: str) -> DataFrame:
     return alerts.session_insights(session_activity_job(spark, warehouse))
+
+
+def learned_anomaly_scoring_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    return anomaly.learned_anomaly_scoring(canonical_logs(spark, warehouse))
