@@ -101,3 +101,16 @@ def exact_distinct(c: str | Column, streaming: bool) -> Column:
     if streaming:
         return F.size(F.collect_set(c)).cast("bigint")
     return F.countDistinct(c)
+
+
+def rows_where(fields: dict[str, Column], keep) -> Column:
+    """Generator that yields ``fields`` as one row when ``keep(row)`` holds
+    and no row otherwise; use with ``select(..., rows_where(...))``.
+
+    A plain ``where`` on computed columns is pushed below the projection and
+    re-evaluates them (a JSON parse or a regex, twice per row).  The filter
+    here runs on the generator's own output, which the optimizer cannot push
+    further down, so each field is computed once.
+    """
+    row = F.struct(*[c.alias(name) for name, c in fields.items()])
+    return F.inline(F.filter(F.array(row), keep))

@@ -52,8 +52,8 @@ def test_accepted_plus_rejected_equals_received(spark):
         rejected = ingest.quarantine_access_lines_job(spark, warehouse).count()
         from accesslens.sources import access_lines
 
-        parsed = access_lines.parse_access_lines(read_table(spark, warehouse, "raw_lines"))
-        assert access_lines.accepted_lines(parsed).count() + rejected == lines
+        accepted = access_lines.accepted_lines(read_table(spark, warehouse, "raw_lines")).count()
+        assert accepted + rejected == lines
 
 
 def test_audit_accepted_sums_to_relayed(spark):
