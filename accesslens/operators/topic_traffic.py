@@ -119,6 +119,8 @@ def top_ips_windowed(
     ``row_number`` filter, which Spark turns into a partial top-k before the
     shuffle.
     """
+    if df.isStreaming and scope != "global":
+        return _top_per_window_stream(df, size, at_least, k, ts)
     pairs = address_windows(df, size, at_least, ts)
     if scope == "global":
         return top_ips_all_windows_of(pairs, k)
@@ -127,6 +129,37 @@ def top_ips_windowed(
     return ranked.where(F.col("rank") <= k).drop("rank")
 
 
+def _top_per_window_stream(df: DataFrame, size: str, at_least: int, k: int, ts: str) -> DataFrame:
+    """Per-window top-k on a stream, where analytic windows are not allowed.
+
+    The (window, address) counts are aggregated a second time, grouped on the
+    watermarked ``window`` column, into a list of (negated count, address)
+    entries; sorting that list and keeping the first ``k`` ranks by count
+    with ties to the smaller address.  Both aggregations run in append mode,
+    so each window is emitted once, after the watermark closes it.
+    """
+    rows, win = _window(df, size, ts)
+    counts = rows.groupBy(win, F.col("remote_addr").alias("top_item")).agg(
+        F.count(F.lit(1)).alias("request_count"),
+        F.sum("body_bytes_sent").cast("bigint").alias("total_bytes"),
+    )
+    entries = F.struct((-F.col("request_count")).alias("neg"), "top_item", "request_count", "total_bytes")
+    per_window = (
+        counts.where(F.col("request_count") >= at_least)
+        .groupBy("window")
+        .agg(F.collect_list(entries).alias("items"))
+    )
+    top = per_window.select("window", F.inline(F.slice(F.sort_array("items"), 1, k)))
+    return top.select(
+        *_bounds(),
+        F.lit("TOP_IP").alias("analysis_type"),
+        "top_item",
+        "request_count",
+        "total_bytes",
+        F.lit(1).cast("bigint").alias("unique_ips"),
+    )
+
+
 def top_ips_all_windows_of(pairs: DataFrame, k: int = 5) -> DataFrame:
     return pairs.orderBy(
         F.col("request_count").desc(), F.col("window_start").asc(), F.col("top_item").asc()
