@@ -21,6 +21,8 @@ from accesslens.operators.history import as_of_instant
 from accesslens.schema import ACCESS_LOG
 
 HOURLY_LAYOUT = ["processing_date", "processing_hour"]
+# Largest partition list compaction broadcasts (rows of a few dozen bytes).
+MAX_BROADCAST_PARTITIONS = 200_000
 DAILY_LAYOUT = ["processing_date"]
 
 ACCESS_TABLE = T.StructType(
@@ -176,12 +178,13 @@ def compact_table(
         "slices",
         F.least(F.col("files"), F.greatest(F.lit(1), F.ceil(F.col("total_bytes") / F.lit(float(target_bytes))))),
     )
-    # One row per partition: a bounded, small table next to the data.
-    slices = F.broadcast(
-        before.select(
-            F.col("processing_date").alias("_date"), F.col("processing_hour").alias("_hour"), "slices"
-        )
-    )
+    partition_slices = before.select(
+        F.col("processing_date").alias("_date"), F.col("processing_hour").alias("_hour"), "slices"
+    ).persist()
+    # One row per (date, hour) partition; broadcast it only when that count is
+    # checked to be small, otherwise let Spark plan a shuffled join.
+    small = partition_slices.count() <= MAX_BROADCAST_PARTITIONS
+    slices = F.broadcast(partition_slices) if small else partition_slices
     hour_micros = 3_600_000_000
     offset = F.pmod(F.unix_micros("time_local"), F.lit(hour_micros))
     slice_no = F.coalesce(F.floor(offset * F.col("slices") / F.lit(hour_micros)), F.lit(0)).cast("int")
@@ -191,6 +194,7 @@ def compact_table(
     out.drop("_slice").write.mode("errorifexists").option("compression", "zstd").partitionBy(*HOURLY_LAYOUT).parquet(
         dst
     )
+    partition_slices.unpersist()
     after = partition_inventory(file_inventory(read_access_table(spark, dst)))
     diff = before.alias("b").join(
         after.alias("a"),

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from accesslens.operators import windows
+from accesslens.operators import alerts, windows
 from accesslens.operators.conform import conform_access_log
 from accesslens.sources.tables import read_table
 
@@ -38,6 +38,8 @@ REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
     "session_activity": (windows.session_activity, LONG_DELAY),
     "resource_health": (windows.resource_health, LONG_DELAY),
     "spike_counts": (windows.per_address_counts, LONG_DELAY),
+    "bot_alerts": (lambda logs: alerts.bot_alerts(windows.bot_detection(logs)), LONG_DELAY),
+    "session_insights": (lambda logs: alerts.session_insights(windows.session_activity(logs)), LONG_DELAY),
 }
 
 

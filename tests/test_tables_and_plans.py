@@ -158,3 +158,44 @@ def test_history_scans_read_only_needed_columns(spark):
     plan = _plan(history.top_ips_history_job(spark, warehouse))
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0] if "ReadSchema: " in plan else plan
     assert "time_local" in read_schema and "remote_addr" in read_schema and "http_user_agent" not in read_schema
+
+
+def test_rollup_refresh_replaces_only_new_dates(spark, tmp_path):
+    from accesslens.operators import rollups
+
+    warehouse = data_dir("sf0.01")
+    access = read_table(spark, warehouse, "access_log")
+    path = str(tmp_path / "hourly")
+    rollups.refresh_rollup(rollups.hourly_stats(access), path, "processing_date")
+    before = spark.read.parquet(path).where(F.col("processing_date") != F.lit("2026-04-30")).orderBy("hour_bucket")
+    expected_other = [tuple(r) for r in before.collect()]
+    one_day = access.where(F.col("time_local") >= F.lit("2026-04-30 12:00:00").cast("timestamp"))
+    rollups.refresh_rollup(rollups.hourly_stats(one_day), path, "processing_date")
+    table = spark.read.parquet(path)
+    other = table.where(F.col("processing_date") != F.lit("2026-04-30")).orderBy("hour_bucket")
+    assert [tuple(r) for r in other.collect()] == expected_other
+    day = table.where(F.col("processing_date") == F.lit("2026-04-30"))
+    assert day.agg(F.min(F.hour("hour_bucket"))).first()[0] == 12
+
+
+def test_shipper_landing_and_publishing(spark, tmp_path):
+    from accesslens.sources import shipper
+
+    warehouse = data_dir("odd")
+    batches = read_table(spark, warehouse, "shipper_batches")
+    # Made up for the test: a batch with one good and one untypable record.
+    extra = spark.createDataFrame(
+        [(999, "agent-x", None, '[{"timestamp": "2026-04-30T10:00:00Z", "remote_addr": "192.0.2.9", '
+          '"request": "GET / HTTP/1.1", "status": "200", "body_bytes_sent": "", "hostname": "h"}, '
+          '{"timestamp": "yesterday", "remote_addr": "192.0.2.9", "request": "GET /", "hostname": "h"}]')],
+        batches.schema,
+    )
+    both = batches.unionByName(extra)
+    table, quarantine, topic_dir = str(tmp_path / "t"), str(tmp_path / "q"), str(tmp_path / "topic")
+    shipper.land_shipper_batches(both, table, quarantine)
+    landed = spark.read.parquet(table)
+    assert landed.count() == shipper.shipper_records(both).count()
+    rejected = spark.read.parquet(quarantine).collect()
+    assert [(r.batch_id, r.position, r.reason) for r in rejected] == [(999, 1, "invalid_fields")]
+    shipper.publish_messages(shipper.relay_messages(both), topic_dir)
+    assert spark.read.text(topic_dir).count() == shipper.relay_messages(both).count()
