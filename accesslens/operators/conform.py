@@ -58,6 +58,111 @@ def conform_access_log(df: DataFrame) -> DataFrame:
     ).select(*CANONICAL_COLUMNS)
 
 
+def _null(type_name: str):
+    return F.lit(None).cast(type_name)
+
+
+def conform_logs(df: DataFrame, layout: str) -> DataFrame:
+    """Map a source layout to the canonical record; missing facts are NULL.
+
+    Layouts: ``access_table`` (landed rows, see :func:`conform_access_log`),
+    ``wire`` (decoded topic records), ``access_stream`` (``ts``,
+    ``client_ip``, ``request_method``, ``request_uri``, ``http_status``,
+    ``response_size``, ``user_agent``, ``referer``, ``processing_time_ms``),
+    ``enriched_stream`` (the access stream plus ``session_id``,
+    ``country_code``, ``device_type``), ``smoke`` (``id``, ``ts``,
+    ``status_code``, ``response_time`` in ms) and ``smoke_epoch`` (the same
+    with ``log_time`` in epoch milliseconds instead of ``ts``).
+    """
+    if layout == "access_table":
+        return conform_access_log(df)
+    if layout == "wire":
+        fields = request_fields("request")
+        cols = {
+            "log_id": F.col("msg_id"),
+            "ts": F.col("event_time"),
+            "client_ip": F.col("remote_addr"),
+            "request": F.col("request"),
+            **fields,
+            "status": F.col("status"),
+            "bytes_sent": F.col("body_bytes_sent"),
+            "referer": F.col("http_referer"),
+            "user_agent": F.col("http_user_agent"),
+            "hostname": F.col("hostname"),
+            "ingest_ts": F.col("publish_time") if "publish_time" in df.columns else _null("timestamp"),
+        }
+    elif layout in ("access_stream", "enriched_stream"):
+        method, uri = F.col("request_method"), F.col("request_uri")
+        cols = {
+            "ts": F.col("ts"),
+            "client_ip": F.col("client_ip"),
+            "request": F.concat_ws(" ", method, uri),
+            "method": method,
+            "uri": uri,
+            "status": F.col("http_status"),
+            "bytes_sent": F.col("response_size").cast("bigint"),
+            "referer": F.col("referer"),
+            "user_agent": F.col("user_agent"),
+            "request_time": F.col("processing_time_ms") / F.lit(1000.0),
+            "latency_ms": F.col("processing_time_ms").cast("int"),
+        }
+        if layout == "enriched_stream":
+            cols.update({c: F.col(c) for c in ("session_id", "country_code", "device_type")})
+    elif layout in ("smoke", "smoke_epoch"):
+        ts = F.timestamp_millis(F.col("log_time")) if layout == "smoke_epoch" else F.col("ts")
+        cols = {
+            "log_id": F.col("id"),
+            "ts": ts,
+            "status": F.col("status_code"),
+            "request_time": F.col("response_time") / F.lit(1000.0),
+            "latency_ms": F.col("response_time").cast("int"),
+        }
+    else:
+        raise ValueError(f"unknown layout {layout!r}")
+    types = dict(CANONICAL_TYPES)
+    return df.select(
+        *[(cols[c] if c in cols else _null(types[c])).cast(types[c]).alias(c) for c in CANONICAL_COLUMNS]
+    )
+
+
+CANONICAL_TYPES = [
+    ("log_id", "bigint"),
+    ("ts", "timestamp"),
+    ("client_ip", "string"),
+    ("request", "string"),
+    ("method", "string"),
+    ("uri", "string"),
+    ("protocol", "string"),
+    ("status", "int"),
+    ("bytes_sent", "bigint"),
+    ("referer", "string"),
+    ("user_agent", "string"),
+    ("forwarded_for", "string"),
+    ("request_time", "double"),
+    ("latency_ms", "int"),
+    ("session_id", "string"),
+    ("country_code", "string"),
+    ("device_type", "string"),
+    ("hostname", "string"),
+    ("ingest_ts", "timestamp"),
+]
+
+
+def to_access_stream(canonical: DataFrame) -> DataFrame:
+    """The canonical record in the access-stream layout (the reverse map)."""
+    return canonical.select(
+        "ts",
+        "client_ip",
+        F.col("method").alias("request_method"),
+        F.col("uri").alias("request_uri"),
+        F.col("status").alias("http_status"),
+        F.col("bytes_sent").alias("response_size"),
+        "user_agent",
+        "referer",
+        F.col("latency_ms").alias("processing_time_ms"),
+    )
+
+
 # --- DuckDB statements stating the same results, used as test oracles. -----
 
 # Request-line split: method, uri and protocol of a text column ``{r}``.
