@@ -42,44 +42,48 @@ def ingest_lag(df: DataFrame, limit_ms: float = 2000.0, size: str = "1 minute")
 def late_arrivals(df: DataFrame, delay_seconds: int = 5, size_seconds: int = 60, bucket_seconds: int = 60) -> DataFrame:
     """Rows a windowed stream with this watermark delay drops as too late.
 
-    The running maximum of event time in ingest order is computed in two
-    levels so no step sees all rows at once: the maximum per ingest bucket
-    (one row per bucket), a running maximum over those bucket rows, and a
-    running maximum inside each bucket.  The bucket table is bounded by the
-    ingest time span, not by the number of rows.
+    All rows ingested at the same instant see the same watermark: the
+    greatest event time ingested strictly earlier, minus the delay.  So the
+    running maximum is computed over distinct ingest instants, never over raw
+    rows:
+
+    1. the greatest event time per ingest instant (partial aggregation
+       collapses a hot instant to one row before the shuffle);
+    2. the greatest per ingest bucket and a running maximum over buckets
+       (one row per bucket: bounded by the ingest time span);
+    3. a running maximum over the instants inside each bucket (bounded by the
+       clock resolution, not by the number of rows);
+    4. each row joins its instant's watermark; adaptive execution splits a
+       skewed instant on the row side, the instant side holds one row per key.
     """
     bucket_us = bucket_seconds * 1_000_000
-    rows = df.select(
-        "log_id",
-        "time_local",
-        "log_timestamp",
-        F.unix_micros("log_timestamp").alias("_ingest"),
-        F.floor(F.unix_micros("log_timestamp") / F.lit(bucket_us)).alias("_bucket"),
+    instants = df.groupBy("log_timestamp").agg(F.max("time_local").alias("_instant_max"))
+    instants = instants.withColumn("_bucket", F.floor(F.unix_micros("log_timestamp") / F.lit(bucket_us)))
+    buckets = instants.groupBy("_bucket").agg(F.max("_instant_max").alias("_bucket_max"))
+    before_bucket = buckets.select(
+        F.col("_bucket").alias("_b"),
+        F.max("_bucket_max").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"),
     )
-    per_bucket = rows.groupBy("_bucket").agg(F.max("time_local").alias("_bucket_max"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select(
-        F.col("_bucket").alias("_b"), F.max("_bucket_max").over(before).alias("_before_bucket")
+    inside = Window.partitionBy("_bucket").orderBy("log_timestamp").rowsBetween(Window.unboundedPreceding, -1)
+    seen = instants.withColumn("_inside", F.max("_instant_max").over(inside))
+    marks = seen.join(before_bucket, seen["_bucket"] == before_bucket["_b"], "left").select(
+        F.col("log_timestamp").alias("_ingest"),
+        F.timestamp_micros(
+            F.unix_micros(F.greatest("_inside", "_prior")) - F.lit(delay_seconds * 1_000_000)
+        ).alias("watermark"),
     )
-    inside = Window.partitionBy("_bucket").orderBy("_ingest").rangeBetween(Window.unboundedPreceding, -1)
-    seen = rows.withColumn("_inside", F.max("time_local").over(inside))
-    joined = seen.join(prefix, seen["_bucket"] == prefix["_b"], "left")
-    seen_max = F.greatest(F.col("_inside"), F.col("_before_bucket"))
-    watermark = F.timestamp_micros(F.unix_micros(seen_max) - F.lit(delay_seconds * 1_000_000))
     size_us = size_seconds * 1_000_000
     start_us = F.floor(F.unix_micros("time_local") / F.lit(size_us)) * F.lit(size_us)
-    out = joined.select(
+    rows = df.where(F.col("time_local").isNotNull()).select("log_id", "time_local", "log_timestamp")
+    joined = rows.join(marks, rows["log_timestamp"] == marks["_ingest"], "inner")
+    late = F.col("watermark").isNotNull() & ((start_us + F.lit(size_us)) <= F.unix_micros("watermark"))
+    return joined.where(late).select(
         "log_id",
         "time_local",
         "log_timestamp",
         F.timestamp_micros(start_us.cast("bigint")).alias("window_start"),
-        watermark.alias("watermark"),
-        (start_us + F.lit(size_us)).alias("_window_end_us"),
-    )
-    late = F.col("time_local").isNotNull() & F.col("watermark").isNotNull() & (
-        F.col("_window_end_us") <= F.unix_micros("watermark")
+        "watermark",
     )
-    return out.where(late).drop("_window_end_us")
 
 
 # --- DuckDB statements of the same results, used as test oracles. ----------
