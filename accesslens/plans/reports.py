@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from accesslens.operators import lag, metrics, rollups
+from accesslens.operators import error_log, lag, metrics, rollups
 from accesslens.plans.workspace import new_location
 from accesslens.sources.tables import read_table
 
@@ -61,3 +61,7 @@ def ingest_lag_job(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def late_arrivals_job(spark: SparkSession, warehouse: str) -> DataFrame:
     return lag.late_arrivals(read_table(spark, warehouse, "access_log"))
+
+
+def error_log_summary_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    return error_log.error_log_summary(read_table(spark, warehouse, "error_log"))
