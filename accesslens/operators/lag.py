@@ -12,25 +12,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions.columns import count_where
+from accesslens.operators.quantiles import exact_percentile
 
 
 def ingest_lag(df: DataFrame, limit_ms: float = 2000.0, size: str = "1 minute") -> DataFrame:
     """Per window of ingest time: rows, maximum and p99 delay from event
     time to ingest (ms), rows over the limit, and whether the window stays
-    within it.  Negative delays mean the event clock ran ahead."""
+    within it.  Negative delays mean the event clock ran ahead.
+
+    Lags have microsecond resolution, so a busy minute holds nearly as many
+    distinct values as rows; the exact p99 comes from
+    :func:`accesslens.operators.quantiles.exact_percentile`, whose per-group
+    state is a fixed-size sketch plus a small bracket of candidate rows.
+    """
+    w = F.window("log_timestamp", size)
     rows = df.where(F.col("time_local").isNotNull()).select(
-        "log_timestamp",
+        w.start.alias("window_start"),
+        w.end.alias("window_end"),
         ((F.unix_micros("log_timestamp") - F.unix_micros("time_local")) / F.lit(1000.0)).alias("lag_ms"),
     )
-    agg = rows.groupBy(F.window("log_timestamp", size).alias("w")).agg(
+    agg = rows.groupBy("window_start", "window_end").agg(
         F.count(F.lit(1)).alias("rows"),
         F.max("lag_ms").alias("max_lag_ms"),
-        F.percentile("lag_ms", 0.99).alias("p99_lag_ms"),
         count_where(F.col("lag_ms") > limit_ms).alias("over_limit"),
     )
-    return agg.select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
+    p99 = exact_percentile(rows, ["window_start"], "lag_ms", 0.99, name="p99_lag_ms")
+    return agg.join(p99, "window_start").select(
+        "window_start",
+        "window_end",
         "rows",
         "max_lag_ms",
         "p99_lag_ms",
