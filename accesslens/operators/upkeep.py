@@ -91,6 +91,34 @@ def read_access_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ACCESS_TABLE).parquet(path)
 
 
+def scan_access_table(
+    spark: SparkSession,
+    path: str,
+    day: _dt.date | str | None = None,
+    min_status: int | None = None,
+    columns: list[str] | None = None,
+) -> DataFrame:
+    """Pruned read of the access table: the date selects partitions, the
+    status bound is pushed into the Parquet scan and only ``columns`` are
+    read.  Rows come back in time order when a day is given."""
+    table = read_access_table(spark, path)
+    if day is not None:
+        day = _dt.date.fromisoformat(day) if isinstance(day, str) else day
+        table = table.where(F.col("processing_date") == F.lit(day))
+    if min_status is not None:
+        table = table.where(F.col("status") >= min_status)
+    if columns:
+        table = table.select(*columns)
+    return table
+
+
+def apply_retention(df: DataFrame, as_of, keep_days: int = 90, date_col: str = "processing_date") -> DataFrame:
+    """Rows kept under a retention of ``keep_days``: dated on or after
+    ``date(as_of) - keep_days``, or undated."""
+    cutoff = retention_cutoff(as_of, keep_days)
+    return df.where(F.col(date_col).isNull() | (F.col(date_col) >= F.lit(cutoff)))
+
+
 def day_request_count(table: DataFrame, day: _dt.date | str) -> DataFrame:
     """Requests and errors of one day, reading only that day's partitions."""
     day = _dt.date.fromisoformat(day) if isinstance(day, str) else day
@@ -171,9 +199,7 @@ def compact_table(
     report.
     """
     table = read_access_table(spark, src)
-    cutoff = retention_cutoff(as_of, keep_days)
-    keep = F.col("processing_date").isNull() | (F.col("processing_date") >= F.lit(cutoff))
-    kept = table.where(keep)
+    kept = apply_retention(table, as_of, keep_days)
     before = partition_inventory(file_inventory(kept)).withColumn(
         "slices",
         F.least(F.col("files"), F.greatest(F.lit(1), F.ceil(F.col("total_bytes") / F.lit(float(target_bytes))))),

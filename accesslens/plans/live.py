@@ -17,22 +17,42 @@ from pyspark.sql import functions as F
 
 from accesslens.plans.workspace import new_location
 from accesslens.streaming.runner import REPORTS, access_stream, report_stream, start_reports
+from accesslens.streaming.spikes import OUTPUT_SCHEMA, classify_spike_stream
 
-DEFAULT_REPORTS = ["traffic_overview", "error_bursts", "latency_percentiles", "geo_device_breakdown"]
+DEFAULT_REPORTS = ["traffic_overview", "error_bursts", "latency_percentiles", "geo_device_breakdown", "spike_counts"]
+COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, client_ip string, request_count bigint"
 
 
 def run_reports(spark: SparkSession, warehouse: str, names: list[str], output_root: str, checkpoint_root: str) -> None:
+    """Run the named reports until the present input is processed; with
+    ``spike_counts`` among them, also classify the closed counts with the
+    stateful spike detector into ``output_root/traffic_spikes``."""
     queries = start_reports(access_stream(spark, warehouse), names, output_root, checkpoint_root)
     for query in queries.values():
         query.awaitTermination()
+    if "spike_counts" in names:
+        counts = spark.readStream.schema(COUNTS_SCHEMA).parquet(f"{output_root}/spike_counts")
+        query = (
+            classify_spike_stream(counts)
+            .writeStream.queryName("traffic_spikes")
+            .outputMode("append")
+            .format("parquet")
+            .option("checkpointLocation", f"{checkpoint_root}/traffic_spikes")
+            .trigger(availableNow=True)
+            .start(f"{output_root}/traffic_spikes")
+        )
+        query.awaitTermination()
 
 
 def multi_sink_run_job(spark: SparkSession, warehouse: str) -> DataFrame:
     output_root = new_location(spark, "reports")
     run_reports(spark, warehouse, DEFAULT_REPORTS, output_root, new_location(spark, "reports_checkpoint"))
     summaries = []
-    for name in DEFAULT_REPORTS:
-        schema = report_stream(access_stream(spark, warehouse), name).schema
+    for name in DEFAULT_REPORTS + ["traffic_spikes"]:
+        if name == "traffic_spikes":
+            schema = OUTPUT_SCHEMA
+        else:
+            schema = report_stream(access_stream(spark, warehouse), name).schema
         emitted = spark.read.schema(schema).parquet(f"{output_root}/{name}")
         summaries.append(
             emitted.agg(

@@ -178,3 +178,33 @@ def test_running_totals_update_mode(spark, tmp_path):
     got = _spark_rows(spark.table("running_totals_probe"))
     expected = _spark_rows(windows.running_totals(conform_access_log(read_table(spark, warehouse, "access_log"))))
     assert got == expected
+
+
+def test_running_totals_resume_after_restart(spark, tmp_path):
+    warehouse = data_dir("sf0.01")
+    rows = read_table(spark, warehouse, "access_log").orderBy("log_timestamp", "log_id").toPandas()
+    src = tmp_path / "logs"
+    src.mkdir()
+    half = len(rows) // 2
+
+    def run():
+        stream = spark.readStream.schema(ACCESS_LOG).parquet(str(src))
+        q = (
+            runner.running_totals_stream(conform_access_log(stream))
+            .writeStream.outputMode("complete")
+            .format("memory")
+            .queryName("running_totals_resumed")
+            .option("checkpointLocation", str(tmp_path / "ck"))
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
+        return _spark_rows(spark.table("running_totals_resumed"))
+
+    _write_file(rows.iloc[:half], src / "part-0.parquet")
+    first = run()
+    _write_file(rows.iloc[half:], src / "part-1.parquet")
+    last = run()
+    expected = _spark_rows(windows.running_totals(conform_access_log(read_table(spark, warehouse, "access_log"))))
+    assert first[0][0] == half
+    assert last == expected

@@ -199,3 +199,17 @@ def test_shipper_landing_and_publishing(spark, tmp_path):
     assert [(r.batch_id, r.position, r.reason) for r in rejected] == [(999, 1, "invalid_fields")]
     shipper.publish_messages(shipper.relay_messages(both), topic_dir)
     assert spark.read.text(topic_dir).count() == shipper.relay_messages(both).count()
+
+
+def test_scan_access_table_and_retention(spark):
+    warehouse = data_dir("sf0.01")
+    path = storage.landed_access_table(spark, warehouse)
+    scan = upkeep.scan_access_table(spark, path, day="2026-04-30", min_status=500, columns=["log_id", "status"])
+    plan = _plan(scan)
+    assert "PartitionFilters: [isnotnull(processing_date" in plan and "GreaterThanOrEqual(status,500)" in plan
+    assert scan.columns == ["log_id", "status"]
+    assert scan.where(F.col("status") < 500).count() == 0
+    table = upkeep.read_access_table(spark, path)
+    kept = upkeep.apply_retention(table, "2026-04-30 23:59:59", keep_days=30)
+    expired = upkeep.retention_expiry_report(read_table(spark, warehouse, "access_log"), "2026-04-30 23:59:59", 30)
+    assert kept.count() + expired.agg(F.sum("expired_rows")).first()[0] == table.count()
