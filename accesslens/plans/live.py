@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.plans.workspace import new_location
-from accesslens.streaming.runner import REPORTS, access_stream, report_stream, start_reports
+from accesslens.streaming.runner import access_stream, report_stream, start_reports
 from accesslens.streaming.spikes import OUTPUT_SCHEMA, classify_spike_stream
 
 DEFAULT_REPORTS = ["traffic_overview", "error_bursts", "latency_percentiles", "geo_device_breakdown", "spike_counts"]
@@ -62,6 +62,3 @@ def multi_sink_run_job(spark: SparkSession, warehouse: str) -> DataFrame:
             ).select(F.lit(name).alias("report"), "*")
         )
     return reduce(DataFrame.unionByName, summaries)
-
-
-__all__ = ["REPORTS", "multi_sink_run_job", "run_reports"]

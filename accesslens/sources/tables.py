@@ -49,7 +49,3 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
-
-
-def read_access_log(spark: SparkSession, warehouse: str, streaming: bool = False) -> DataFrame:
-    return read_table(spark, warehouse, "access_log", streaming)

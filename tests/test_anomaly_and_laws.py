@@ -116,3 +116,17 @@ def test_approx_percentiles_within_rank_error(spark):
             lo = max(0, int((p * (n - 1) - 0.01 * n) // 1))
             hi = min(n - 1, -int(-(p * (n - 1) + 0.01 * n) // 1))
             assert r.v[lo] <= got <= r.v[hi]
+
+
+def test_validation_views_split_like_the_filters(spark):
+    from accesslens.sources import access_lines, topic
+
+    warehouse = data_dir("odd")
+    messages = read_table(spark, warehouse, "topic_messages")
+    checked = topic.validate_messages(messages)
+    assert checked.count() == messages.count()
+    assert checked.where("reason IS NULL").count() == topic.decode_messages(messages).count()
+    lines = read_table(spark, warehouse, "raw_lines")
+    parsed = access_lines.parse_access_lines(lines)
+    assert parsed.count() == lines.count()
+    assert parsed.where("reason IS NOT NULL").count() == access_lines.rejected_lines(lines).count()
