@@ -12,7 +12,7 @@ z-scores, are flagged.
 
 The fit is two global aggregations that each return one row of a few
 numbers; scoring is a projection with those numbers as literals, so no join
-and no data pass through the driver.
+and no rows pass through the Spark driver.
 """
 
 from __future__ import annotations
@@ -93,7 +93,7 @@ def score_windows(
     """Anomaly score and flag of every (window, address)."""
     zs = [_z(f, *baseline[f]) for f in FEATURES]
     score = F.greatest(*zs)
-    driver = F.array(*[F.struct(z.alias("z"), F.lit(f[2:]).alias("feature")) for z, f in zip(zs, FEATURES)])
+    contributions = F.array(*[F.struct(z.alias("z"), F.lit(f[2:]).alias("feature")) for z, f in zip(zs, FEATURES)])
     return features.select(
         "window_start",
         "window_end",
@@ -103,7 +103,7 @@ def score_windows(
         "unique_pages",
         "avg_latency",
         score.alias("anomaly_score"),
-        F.array_max(driver)["feature"].alias("top_feature"),
+        F.array_max(contributions)["feature"].alias("top_feature"),
         (score > cutoff).alias("is_anomaly"),
     )
 

@@ -51,6 +51,7 @@ def _arrow_type(name: str):
 
 
 def _sentinel(template):
+    # Made up for the test: a closing row far in the future, status 500.
     row = template.iloc[:1].copy()
     row["log_id"] = -1
     row["time_local"] = SENTINEL_TS
