@@ -42,9 +42,25 @@ def access_table_rows(access_log: DataFrame) -> DataFrame:
     return derive_request_fields(access_log)
 
 
-def write_tasks(spark: SparkSession) -> int:
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (file sizes for a scan)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return 0
+
+
+def write_tasks(spark: SparkSession, df: DataFrame | None = None, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Number of range partitions for a write: enough for files of about
+    ``target_bytes``, and at least four per core (or the shuffle setting)."""
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(shuffle, 4 * spark.sparkContext.defaultParallelism)
+    floor = max(shuffle, 4 * spark.sparkContext.defaultParallelism)
+    if df is None:
+        return floor
+    return max(floor, -(-estimated_bytes(df) // target_bytes))
 
 
 def write_partitioned(
@@ -60,12 +76,13 @@ def write_partitioned(
     Rows are range-partitioned on (partition columns, sort column), so one
     busy hour is split across several tasks by time instead of landing in a
     single task, and each task writes few files, each a contiguous time
-    slice.  The number of ranges is at least four per core, because each
-    task opens one file per partition value it holds and fewer, longer
-    tasks serialise that cost.
+    slice.  The number of ranges follows the input's estimated size (about
+    one ``TARGET_FILE_BYTES`` file per range) and is at least four per core,
+    because each task opens one file per partition value it holds and fewer,
+    longer tasks serialise that cost.
     """
     keys = [*partition_cols] + ([sort_col] if sort_col else [])
-    out = df.repartitionByRange(write_tasks(df.sparkSession), *keys).sortWithinPartitions(*keys)
+    out = df.repartitionByRange(write_tasks(df.sparkSession, df), *keys).sortWithinPartitions(*keys)
     (
         out.write.mode(mode)
         .option("compression", "zstd")

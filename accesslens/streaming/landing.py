@@ -24,7 +24,7 @@ BATCH_COLUMN = "landing_batch"
 
 def _overwrite_batch(df: DataFrame, path: str, partition_cols: list[str], sort_col: str | None) -> None:
     keys = partition_cols + ([sort_col] if sort_col else [])
-    out = df.repartitionByRange(write_tasks(df.sparkSession), *keys).sortWithinPartitions(*keys) if keys else df
+    out = df.repartitionByRange(write_tasks(df.sparkSession, df), *keys).sortWithinPartitions(*keys) if keys else df
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
