@@ -43,14 +43,21 @@ def access_table_rows(access_log: DataFrame) -> DataFrame:
 
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Upper bound on range partitions of one write; plan estimates through
+# generators can be far above the real size.
+MAX_WRITE_TASKS = 100_000
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (file sizes for a scan)."""
+    """Bytes of the relations ``df`` reads, from Catalyst's leaf statistics
+    (file sizes for scans).  Leaves of unknown size count as 0, so the
+    estimate never exceeds what is actually read."""
     try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
     except Exception:
         return 0
+    return sum(size for size in sizes if size < 2**62)
 
 
 def write_tasks(spark: SparkSession, df: DataFrame | None = None, target_bytes: int = TARGET_FILE_BYTES) -> int:
@@ -60,7 +67,8 @@ def write_tasks(spark: SparkSession, df: DataFrame | None = None, target_bytes:
     floor = max(shuffle, 4 * spark.sparkContext.defaultParallelism)
     if df is None:
         return floor
-    return max(floor, -(-estimated_bytes(df) // target_bytes))
+    by_size = -(-estimated_bytes(df) // target_bytes)
+    return int(max(floor, min(by_size, MAX_WRITE_TASKS)))
 
 
 def write_partitioned(
