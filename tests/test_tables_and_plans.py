@@ -213,3 +213,26 @@ def test_scan_access_table_and_retention(spark):
     kept = upkeep.apply_retention(table, "2026-04-30 23:59:59", keep_days=30)
     expired = upkeep.retention_expiry_report(read_table(spark, warehouse, "access_log"), "2026-04-30 23:59:59", 30)
     assert kept.count() + expired.agg(F.sum("expired_rows")).first()[0] == table.count()
+
+
+def test_inventory_laws(spark):
+    warehouse = data_dir("sf0.01")
+    table = upkeep.read_access_table(spark, storage.landed_access_table(spark, warehouse))
+    files = upkeep.file_inventory(table)
+    parts = upkeep.partition_inventory(files)
+    assert files.agg(F.sum("rows")).first()[0] == table.count() == read_table(spark, warehouse, "access_log").count()
+    assert files.where(F.col("file_bytes") <= 0).count() == 0
+    assert parts.where((F.col("files") < 1) | (F.col("total_bytes") <= 0)).count() == 0
+    hour_start = F.timestamp_micros(
+        (F.unix_date("processing_date").cast("bigint") * 86400 + F.col("processing_hour") * 3600) * 1_000_000
+    )
+    outside = files.where(F.col("processing_date").isNotNull()).where(
+        (F.col("min_time") < hour_start) | (F.col("max_time") >= hour_start + F.expr("INTERVAL 1 HOUR"))
+    )
+    assert outside.count() == 0
+    by_time = (
+        read_table(spark, warehouse, "access_log")
+        .groupBy(F.to_date(F.col("time_local")).alias("d"), F.hour("time_local").alias("h"))
+        .count()
+    )
+    assert parts.count() == by_time.count()
