@@ -302,7 +302,7 @@ GROUP BY request ORDER BY requests DESC, request LIMIT 20
 
 REQUEST_VOLUME_SQL = f"""
 SELECT {window_start(300, 'time_local')} AS time_bucket, count(*) AS requests,
-       count(DISTINCT remote_addr) AS unique_ips, sum(body_bytes_sent) AS total_bytes
+       count(DISTINCT remote_addr) AS unique_ips, CAST(sum(body_bytes_sent) AS BIGINT) AS total_bytes
 FROM access_log WHERE epoch_us(time_local) >= epoch_us(TIMESTAMPTZ '2026-04-30 22:59:59+00')
 GROUP BY 1
 """

@@ -127,7 +127,7 @@ def refresh_rollup(rollup: DataFrame, path: str, partition_col: str) -> None:
 # --- DuckDB statements of the same results, used as test oracles. ----------
 
 _ROLLUP_MEASURES_SQL = """
-count(*) AS total_requests, count(DISTINCT remote_addr) AS unique_ips, sum(body_bytes_sent) AS total_bytes,
+count(*) AS total_requests, count(DISTINCT remote_addr) AS unique_ips, CAST(sum(body_bytes_sent) AS BIGINT) AS total_bytes,
 avg(request_time) AS avg_response_time, quantile_cont(request_time, 0.95) AS p95_response_time,
 100.0 * count(*) FILTER (WHERE status >= 400) / count(*) AS error_rate
 """

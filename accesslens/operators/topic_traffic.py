@@ -192,7 +192,7 @@ def _w(seconds: int) -> str:
 
 STATUS_BREAKDOWN_SQL = _with_decoded(
     f"""
-SELECT {_w(60)}, status AS status_code, count(*) AS request_count, sum(body_bytes_sent) AS total_bytes,
+SELECT {_w(60)}, status AS status_code, count(*) AS request_count, CAST(sum(body_bytes_sent) AS BIGINT) AS total_bytes,
        avg(body_bytes_sent) AS avg_bytes, max(http_user_agent) AS top_user_agent
 FROM decoded GROUP BY 1, 2, status
 """
@@ -226,7 +226,7 @@ FROM s WHERE error_count > 5
 _ADDRESS_WINDOWS_SQL = _with_decoded(
     f"""
 , a AS (
-  SELECT {_w(120)}, remote_addr AS top_item, count(*) AS request_count, sum(body_bytes_sent) AS total_bytes
+  SELECT {_w(120)}, remote_addr AS top_item, count(*) AS request_count, CAST(sum(body_bytes_sent) AS BIGINT) AS total_bytes
   FROM decoded GROUP BY 1, 2, remote_addr HAVING count(*) >= 10)
 """
 )

@@ -449,7 +449,7 @@ FROM logs WHERE ts IS NOT NULL GROUP BY 1, 2
 RUNNING_TOTALS_SQL = with_logs(
     f"""
 SELECT count(*) AS total_requests, {mean_r('latency_ms')} AS avg_response_time,
-       sum(CASE WHEN status >= 400 THEN 1 ELSE 0 END) AS error_count,
+       CAST(sum(CASE WHEN status >= 400 THEN 1 ELSE 0 END) AS BIGINT) AS error_count,
        {ratio_r('sum(CASE WHEN status >= 400 THEN 1 ELSE 0 END)', 'count(*)', scale=100)} AS error_rate
 FROM logs
 """
@@ -509,7 +509,7 @@ SESSION_ACTIVITY_SQL = with_logs(
 SELECT {_w(900)}, session_id, client_ip, count(*) AS page_views, count(DISTINCT uri) AS unique_pages,
        timezone('UTC', min(ts)) AS session_start, timezone('UTC', max(ts)) AS session_end,
        {ratio_r('epoch_us(max(ts)) - epoch_us(min(ts))', '60000000')} AS session_duration_minutes,
-       sum(bytes_sent) AS total_bytes_transferred, {mean_r('latency_ms')} AS avg_page_load_time
+       CAST(sum(bytes_sent) AS BIGINT) AS total_bytes_transferred, {mean_r('latency_ms')} AS avg_page_load_time
 FROM logs WHERE ts IS NOT NULL GROUP BY 1, 2, session_id, client_ip HAVING count(*) > 5
 """
 )
