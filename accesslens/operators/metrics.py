@@ -62,12 +62,12 @@ def counter_rate(
     windowed = steps.withColumn("w", F.window("ts", span, step))
     agg = windowed.groupBy("w", *SERIES).agg(
         F.sum(F.when(F.col("prev_ts") >= F.col("w.start"), F.col("inc")).otherwise(F.lit(0.0))).alias("increase"),
-        F.countDistinct("ts").alias("times"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
     seconds = (F.unix_micros("last_ts") - F.unix_micros("first_ts")) / F.lit(1e6)
-    return agg.where(F.col("times") >= 2).select(
+    # At least two distinct sample times is the same as first < last.
+    return agg.where(F.col("first_ts") < F.col("last_ts")).select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
         *SERIES,
