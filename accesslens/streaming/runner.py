@@ -15,9 +15,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from accesslens.operators import alerts, windows
+from accesslens.operators import alerts, topic_traffic, windows
 from accesslens.operators.conform import conform_access_log
 from accesslens.sources.tables import read_table
+from accesslens.sources.topic import decode_messages
 
 # Watermark delays of the reports: 5 seconds for traffic, errors and latency,
 # 10 seconds for the detector family (spikes, bots, sessions, devices).
@@ -43,6 +44,27 @@ REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
 }
 
 
+# Reports over decoded topic records, already watermarked on ``event_time``.
+TOPIC_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "status_breakdown": topic_traffic.status_breakdown,
+    "error_class_share": topic_traffic.error_class_share,
+    "error_class_alerts": topic_traffic.error_class_alerts,
+    "top_ips_windowed": topic_traffic.top_ips_windowed,
+}
+
+
+def topic_stream(
+    spark: SparkSession, source: str | DataFrame, delay: str = SHORT_DELAY, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Decoded, valid topic records as a stream with a watermark on
+    ``event_time``; ``source`` is a warehouse folder or a streaming
+    DataFrame of raw messages."""
+    raw = source if isinstance(source, DataFrame) else read_table(
+        spark, source, "topic_messages", True, max_files_per_trigger
+    )
+    return decode_messages(raw).withWatermark("event_time", delay)
+
+
 def access_stream(
     spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -69,14 +91,18 @@ def start_reports(
     checkpoint_root: str,
     sink: str = "parquet",
     available_now: bool = True,
+    topic: bool = False,
 ) -> dict[str, StreamingQuery]:
     """Start one append-mode query per report, writing to
     ``output_root/<name>`` (Parquet, exactly once through the sink's commit
-    log) or to an in-memory table named after the report."""
+    log) or to an in-memory table named after the report.  With
+    ``topic=True``, ``logs`` is a :func:`topic_stream` and ``names`` come from
+    ``TOPIC_REPORTS``."""
     queries = {}
     for name in names:
+        stream = TOPIC_REPORTS[name](logs) if topic else report_stream(logs, name)
         writer = (
-            report_stream(logs, name)
+            stream
             .writeStream.queryName(name)
             .outputMode("append")
             .option("checkpointLocation", f"{checkpoint_root}/{name}")
