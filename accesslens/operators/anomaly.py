@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.functions.columns import count_where, is_error
+from accesslens.functions.columns import count_where, exact_distinct, is_error
 
 FEATURES = ["f_requests", "f_errors", "f_pages", "f_latency"]
 Z_SCALE = 0.6745
@@ -37,7 +37,7 @@ def window_features(df: DataFrame, size: str = "5 minutes") -> DataFrame:
     agg = rows.groupBy(F.window("ts", size).alias("w"), "client_ip").agg(
         F.count(F.lit(1)).alias("requests"),
         count_where(is_error()).alias("errors"),
-        F.countDistinct("uri").alias("unique_pages"),
+        exact_distinct("uri", df.isStreaming).alias("unique_pages"),
         F.avg("latency_ms").alias("avg_latency"),
     )
     return agg.select(
@@ -108,6 +108,18 @@ def score_windows(
     )
 
 
+def score_stream(
+    logs: DataFrame,
+    baseline: dict[str, tuple[float, float]],
+    size: str = "5 minutes",
+    delay: str = "10 seconds",
+    cutoff: float = DEFAULT_CUTOFF,
+) -> DataFrame:
+    """Score a live canonical stream with a baseline fitted on history:
+    each (window, address) is emitted once, when the watermark closes it."""
+    return score_windows(window_features(logs.withWatermark("ts", delay), size), baseline, cutoff)
+
+
 def learned_anomaly_scoring(df: DataFrame, size: str = "5 minutes", cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
     """Fit the baseline on ``df`` and score every window of it."""
     features = window_features(df, size)

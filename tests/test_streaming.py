@@ -209,3 +209,25 @@ def test_running_totals_resume_after_restart(spark, tmp_path):
     expected = _spark_rows(windows.running_totals(conform_access_log(read_table(spark, warehouse, "access_log"))))
     assert first[0][0] == half
     assert last == expected
+
+
+def test_anomaly_scoring_on_a_stream(spark, replay, tmp_path):
+    from accesslens.operators import anomaly
+
+    out, logs = replay
+    baseline = anomaly.fit_baseline(anomaly.window_features(logs))
+    logs_dir = str(out.parent / "logs")
+    stream = conform_access_log(spark.readStream.schema(ACCESS_LOG).option("maxFilesPerTrigger", 1).parquet(logs_dir))
+    q = (
+        anomaly.score_stream(stream, baseline)
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("checkpointLocation", str(tmp_path / "ck"))
+        .trigger(availableNow=True)
+        .start(str(tmp_path / "scores"))
+    )
+    q.awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "scores")).where(F.col("window_start") < F.lit(SENTINEL_TS))
+    expected = anomaly.score_windows(anomaly.window_features(logs), baseline)
+    assert sorted(_spark_rows(got.select(*expected.columns)), key=repr) == sorted(_spark_rows(expected), key=repr)
+    assert got.where("is_anomaly").count() > 0
