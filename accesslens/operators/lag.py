@@ -58,8 +58,9 @@ def late_arrivals(df: DataFrame, delay_seconds: int = 5, size_seconds: int = 60,
 
     1. the greatest event time per ingest instant (partial aggregation
        collapses a hot instant to one row before the shuffle);
-    2. the greatest per ingest bucket and a running maximum over buckets
-       (one row per bucket: bounded by the ingest time span);
+    2. the greatest per ingest bucket and a running maximum over buckets,
+       itself in two levels (buckets within a day, then days), so each
+       window holds at most a day of buckets or one row per day;
     3. a running maximum over the instants inside each bucket (bounded by the
        clock resolution, not by the number of rows);
     4. each row joins its instant's watermark; adaptive execution splits a
@@ -69,9 +70,20 @@ def late_arrivals(df: DataFrame, delay_seconds: int = 5, size_seconds: int = 60,
     instants = df.groupBy("log_timestamp").agg(F.max("time_local").alias("_instant_max"))
     instants = instants.withColumn("_bucket", F.floor(F.unix_micros("log_timestamp") / F.lit(bucket_us)))
     buckets = instants.groupBy("_bucket").agg(F.max("_instant_max").alias("_bucket_max"))
-    before_bucket = buckets.select(
-        F.col("_bucket").alias("_b"),
-        F.max("_bucket_max").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"),
+    buckets = buckets.withColumn("_day", F.floor(F.col("_bucket") * F.lit(bucket_seconds) / F.lit(86_400)))
+    # Running maximum over buckets in two levels: within each day, then over
+    # the per-day maxima, so no window sees more than a day of buckets or
+    # more than one row per day.
+    earlier = Window.unboundedPreceding
+    days = buckets.groupBy("_day").agg(F.max("_bucket_max").alias("_day_max"))
+    before_day = days.select(
+        F.col("_day").alias("_d"),
+        F.max("_day_max").over(Window.orderBy("_day").rowsBetween(earlier, -1)).alias("_before_day"),
+    )
+    in_day = Window.partitionBy("_day").orderBy("_bucket").rowsBetween(earlier, -1)
+    within = buckets.withColumn("_before_in_day", F.max("_bucket_max").over(in_day))
+    before_bucket = within.join(before_day, within["_day"] == before_day["_d"], "left").select(
+        F.col("_bucket").alias("_b"), F.greatest("_before_in_day", "_before_day").alias("_prior")
     )
     inside = Window.partitionBy("_bucket").orderBy("log_timestamp").rowsBetween(Window.unboundedPreceding, -1)
     seen = instants.withColumn("_inside", F.max("_instant_max").over(inside))
