@@ -231,3 +231,40 @@ def test_anomaly_scoring_on_a_stream(spark, replay, tmp_path):
     expected = anomaly.score_windows(anomaly.window_features(logs), baseline)
     assert sorted(_spark_rows(got.select(*expected.columns)), key=repr) == sorted(_spark_rows(expected), key=repr)
     assert got.where("is_anomaly").count() > 0
+
+
+def test_stream_drops_only_listed_late_rows(spark, tmp_path):
+    from accesslens.operators.lag import late_arrivals
+
+    warehouse = data_dir("sf0.01")
+    access = read_table(spark, warehouse, "access_log")
+    rows = access.orderBy("log_timestamp", "log_id").toPandas()
+    src = tmp_path / "logs"
+    src.mkdir()
+    chunk = -(-len(rows) // 12)
+    for i in range(12):
+        _write_file(rows.iloc[i * chunk : (i + 1) * chunk], src / f"part-{i:02d}.parquet")
+    _write_file(_sentinel(rows), src / "part-99.parquet")
+    stream = spark.readStream.schema(ACCESS_LOG).option("maxFilesPerTrigger", 1).parquet(str(src))
+    q = (
+        runner.report_stream(conform_access_log(stream), "traffic_overview")
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("checkpointLocation", str(tmp_path / "ck"))
+        .trigger(availableNow=True)
+        .start(str(tmp_path / "out"))
+    )
+    q.awaitTermination()
+    streamed = spark.read.parquet(str(tmp_path / "out")).select(
+        "window_start", F.col("total_requests").alias("streamed")
+    )
+    batch = windows.traffic_overview(conform_access_log(access)).select("window_start", "total_requests")
+    late = late_arrivals(access).groupBy("window_start").agg(F.count(F.lit(1)).alias("late"))
+    joined = (
+        batch.join(streamed, "window_start", "left")
+        .join(late, "window_start", "left")
+        .fillna(0, ["streamed", "late"])
+        .withColumn("lost", F.col("total_requests") - F.col("streamed"))
+    )
+    assert joined.where((F.col("lost") < 0) | (F.col("lost") > F.col("late"))).count() == 0
+    assert joined.agg(F.sum("lost")).first()[0] > 0
