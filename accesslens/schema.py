@@ -115,6 +115,3 @@ CANONICAL_COLUMNS = [
     "hostname",
     "ingest_ts",
 ]
-
-# The wire record on the access-log topic.
-WIRE_FIELDS_REQUIRED_TEXT = ["remote_addr", "time_iso8601", "request", "hostname"]
