@@ -130,3 +130,31 @@ def test_validation_views_split_like_the_filters(spark):
     parsed = access_lines.parse_access_lines(lines)
     assert parsed.count() == lines.count()
     assert parsed.where("reason IS NOT NULL").count() == access_lines.rejected_lines(lines).count()
+
+
+def test_relay_matches_brute_force(spark):
+    import json
+
+    from accesslens.sources import shipper
+
+    warehouse = data_dir("odd")
+    batches = read_table(spark, warehouse, "shipper_batches").select("batch_id", "body").collect()
+    expected = {}
+    for b in batches:
+        try:
+            body = json.loads(b.body)
+        except ValueError:
+            continue
+        if not isinstance(body, list):
+            continue
+        for pos, elem in enumerate(body):
+            if isinstance(elem, dict):
+                record = {k: v for k, v in elem.items() if k not in ("processed_at", "source")}
+                record.update({"processed_at": "2026-05-01T00:00:00.000000", "source": "fluent-bit-nginx"})
+                expected[(b.batch_id, pos)] = record
+    got = {
+        (r.batch_id, r.position): json.loads(r.message)
+        for r in shipper.relay_messages(read_table(spark, warehouse, "shipper_batches")).collect()
+    }
+    assert got.keys() == expected.keys()
+    assert all(got[k] == expected[k] for k in expected)
