@@ -23,6 +23,8 @@ from accesslens.schema import ACCESS_LOG
 HOURLY_LAYOUT = ["processing_date", "processing_hour"]
 # Largest partition list compaction broadcasts (rows of a few dozen bytes).
 MAX_BROADCAST_PARTITIONS = 200_000
+# Quantile grid used to cut a partition into equal-sized slices.
+SLICE_GRID = 256
 DAILY_LAYOUT = ["processing_date"]
 
 ACCESS_TABLE = T.StructType(
@@ -217,8 +219,9 @@ def compact_table(
     sorted files, dropping partitions past retention.
 
     Each kept partition gets ``ceil(bytes / target_bytes)`` files (never more
-    than it had), cut into contiguous time slices of its hour, so every
-    output file is one shuffle partition of roughly ``target_bytes``.  Row
+    than it had), cut into contiguous time slices at quantiles of its event
+    time, so every output file is one shuffle partition of roughly
+    ``target_bytes``.  Row
     counts per kept partition are checked after the write; a mismatch raises
     before anyone switches to the new location.  Returns the expired-row
     report.
@@ -229,16 +232,35 @@ def compact_table(
         "slices",
         F.least(F.col("files"), F.greatest(F.lit(1), F.ceil(F.col("total_bytes") / F.lit(float(target_bytes))))),
     )
-    partition_slices = before.select(
-        F.col("processing_date").alias("_date"), F.col("processing_hour").alias("_hour"), "slices"
-    ).persist()
+    # Cut each partition at quantiles of its event time, so its slices hold
+    # about equal numbers of rows even when traffic within the hour is
+    # uneven.  The quantiles come from a fixed-size sketch per partition.
+    grid = [i / SLICE_GRID for i in range(1, SLICE_GRID)]
+    quantiles = kept.groupBy(*HOURLY_LAYOUT).agg(
+        F.percentile_approx(F.unix_micros("time_local"), grid, 10000).alias("_q")
+    )
+    plan = before.join(quantiles, [before[c].eqNullSafe(quantiles[c]) for c in HOURLY_LAYOUT], "left").select(
+        before["processing_date"].alias("_date"), before["processing_hour"].alias("_hour"), "slices", "_q"
+    )
+    cuts = F.when(
+        F.col("slices") > 1,
+        F.transform(
+            F.sequence(F.lit(1), F.col("slices") - 1),
+            lambda j: F.col("_q")[
+                F.least(
+                    F.greatest(F.round(j * F.lit(SLICE_GRID) / F.col("slices")).cast("int") - 1, F.lit(0)),
+                    F.lit(SLICE_GRID - 2),
+                )
+            ],
+        ),
+    ).otherwise(F.array().cast("array<bigint>"))
+    partition_slices = plan.select("_date", "_hour", cuts.alias("_cuts")).persist()
     # One row per (date, hour) partition; broadcast it only when that count is
     # checked to be small, otherwise let Spark plan a shuffled join.
     small = partition_slices.count() <= MAX_BROADCAST_PARTITIONS
     slices = F.broadcast(partition_slices) if small else partition_slices
-    hour_micros = 3_600_000_000
-    offset = F.pmod(F.unix_micros("time_local"), F.lit(hour_micros))
-    slice_no = F.coalesce(F.floor(offset * F.col("slices") / F.lit(hour_micros)), F.lit(0)).cast("int")
+    t = F.unix_micros("time_local")
+    slice_no = F.coalesce(F.size(F.filter(F.col("_cuts"), lambda c: c <= t)), F.lit(0)).cast("int")
     on = F.col("processing_date").eqNullSafe(F.col("_date")) & F.col("processing_hour").eqNullSafe(F.col("_hour"))
     joined = kept.join(slices, on, "left").select(*table.columns, slice_no.alias("_slice"))
     out = joined.repartition(*HOURLY_LAYOUT, "_slice").sortWithinPartitions(*HOURLY_LAYOUT, "time_local")
