@@ -101,6 +101,7 @@ NAMES = [
     "bot_alerts",
     "session_insights",
     "approx_unique_visitors",
+    "approx_latency_percentiles",
 ]
 
 
@@ -144,6 +145,7 @@ def _streamed(spark, out: Path, name: str):
         ("bot_alerts", lambda logs: alerts.bot_alerts(windows.bot_detection(logs))),
         ("session_insights", lambda logs: alerts.session_insights(windows.session_activity(logs))),
         ("approx_unique_visitors", windows.approx_unique_visitors),
+        ("approx_latency_percentiles", windows.approx_latency_percentiles),
     ],
 )
 def test_stream_equals_batch_across_restart(spark, replay, name, batch_fn):
@@ -268,3 +270,41 @@ def test_stream_drops_only_listed_late_rows(spark, tmp_path):
     )
     assert joined.where((F.col("lost") < 0) | (F.col("lost") > F.col("late"))).count() == 0
     assert joined.agg(F.sum("lost")).first()[0] > 0
+
+
+def test_topic_landing_resumes_exactly_once(spark, tmp_path):
+    import pyarrow as pa
+
+    from accesslens.plans import ingest
+    from accesslens.sources import topic
+
+    warehouse = data_dir("odd")
+    messages = read_table(spark, warehouse, "topic_messages").orderBy("msg_id").toPandas()
+    schema = pa.schema(
+        [("msg_id", pa.int64()), ("publish_time", pa.timestamp("us", tz="UTC")), ("producer", pa.string()),
+         ("value", pa.string())]
+    )
+    src = tmp_path / "topic"
+    src.mkdir()
+    thirds = [messages.iloc[i::3] for i in range(3)]
+    table, ckpt, quarantine = str(tmp_path / "t"), str(tmp_path / "ck"), str(tmp_path / "q")
+    import pyarrow.parquet as pq
+
+    pq.write_table(pa.Table.from_pandas(thirds[0], schema=schema, preserve_index=False), src / "topic_messages.parquet")
+    ingest.land_topic_messages(spark, str(src), table, ckpt, quarantine).awaitTermination()
+    first = spark.read.parquet(table).count()
+    for i, part in enumerate(thirds[1:]):
+        pq.write_table(pa.Table.from_pandas(part, schema=schema, preserve_index=False), src / f"more-{i}.parquet")
+    from accesslens.streaming.landing import land_stream
+
+    stream = spark.readStream.schema(read_table(spark, warehouse, "topic_messages").schema).parquet(str(src))
+
+    def split(batch):
+        return ingest.topic_access_rows(topic.decode_messages(batch)), topic.quarantine_messages(batch)
+
+    land_stream(stream, split, table, ckpt, ["processing_date", "processing_hour"], quarantine).awaitTermination()
+    all_messages = read_table(spark, warehouse, "topic_messages")
+    landed = spark.read.parquet(table)
+    assert 0 < first < landed.count()
+    assert landed.count() == topic.decode_messages(all_messages).count()
+    assert spark.read.parquet(quarantine).count() == topic.quarantine_messages(all_messages).count()
