@@ -23,6 +23,7 @@ from accesslens.schema import ACCESS_LOG
 HOURLY_LAYOUT = ["processing_date", "processing_hour"]
 # Largest partition list compaction broadcasts (rows of a few dozen bytes).
 MAX_BROADCAST_PARTITIONS = 200_000
+MAX_BROADCAST_CUTS = 2_000_000
 # Quantile grid used to cut a partition into equal-sized slices.
 SLICE_GRID = 256
 DAILY_LAYOUT = ["processing_date"]
@@ -255,9 +256,10 @@ def compact_table(
         ),
     ).otherwise(F.array().cast("array<bigint>"))
     partition_slices = plan.select("_date", "_hour", cuts.alias("_cuts")).persist()
-    # One row per (date, hour) partition; broadcast it only when that count is
-    # checked to be small, otherwise let Spark plan a shuffled join.
-    small = partition_slices.count() <= MAX_BROADCAST_PARTITIONS
+    # One row per (date, hour) partition holding its cut points; broadcast it
+    # only when both counts are checked to be small, else a shuffled join.
+    size = partition_slices.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.size("_cuts")).alias("cuts")).first()
+    small = size["rows"] <= MAX_BROADCAST_PARTITIONS and (size["cuts"] or 0) <= MAX_BROADCAST_CUTS
     slices = F.broadcast(partition_slices) if small else partition_slices
     t = F.unix_micros("time_local")
     slice_no = F.coalesce(F.size(F.filter(F.col("_cuts"), lambda c: c <= t)), F.lit(0)).cast("int")
