@@ -158,3 +158,26 @@ def test_relay_matches_brute_force(spark):
     }
     assert got.keys() == expected.keys()
     assert all(got[k] == expected[k] for k in expected)
+
+
+def test_record_quarantine_matches_sql_on_failing_records(spark):
+    import duckdb
+
+    from accesslens.sources import shipper
+    from tests.support import assert_same_rows
+
+    # Made up for the test: one batch of records failing typing in each way.
+    body = (
+        '[{"log": ""}, {"log": "junk"}, '
+        '{"log": "192.0.2.4 - - [31/Feb/2026:00:00:00 +0000] \\"GET / HTTP/1.1\\" 200 1 \\"-\\" \\"a\\""}, '
+        '{"log": null}, {"remote_addr": "x", "request": "r", "hostname": "h", "timestamp": "bad"}, '
+        '{"remote_addr": "x", "request": "r", "hostname": "h", "timestamp": "2026-04-30T00:00:00Z", "status": "20x"}, '
+        '{"remote_addr": "x", "request": "r", "hostname": "h", "timestamp": "2026-04-30T00:00:00Z", "status": ""}]'
+    )
+    batches = spark.createDataFrame([(1, "a", None, body)], "batch_id long, agent_host string, sent_at timestamp, body string")
+    con = duckdb.connect()
+    con.execute("CREATE TABLE shipper_batches (batch_id BIGINT, agent_host VARCHAR, sent_at TIMESTAMPTZ, body VARCHAR)")
+    con.execute("INSERT INTO shipper_batches VALUES (1, 'a', NULL, ?)", [body])
+    got = shipper.rejected_shipper_records(batches)
+    assert assert_same_rows(got, con, shipper.SHIPPER_RECORD_QUARANTINE_SQL) == 6
+    assert assert_same_rows(shipper.shipper_records(batches), con, shipper.LAND_SHIPPER_RECORDS_SQL) == 1
