@@ -196,3 +196,33 @@ def test_metric_resets_and_single_samples(spark):
     up = [(i, "up", "j", f"i{k}", None, at(s), v) for i, (k, s, v) in enumerate([(1, 0, 1.0), (1, 30, 0.0), (2, 10, 1.0)])]
     state = metrics.services_up(spark.createDataFrame(up, METRIC_SAMPLES)).first()
     assert (state.services_up, state.state) == (1.0, "yellow")
+
+
+def test_error_rate_rules_fire_only_above_threshold(spark):
+    five = [{"status": 404, "ts": at(i)} for i in range(5)] + [{"ts": at(i)} for i in range(95)]
+    six = [{"status": 404, "ts": at(300 + i)} for i in range(6)] + [{"ts": at(300 + i)} for i in range(94)]
+    one = [{"status": 500, "ts": at(600)}] + [{"ts": at(600 + i)} for i in range(99)]
+    out = {
+        (r.window_start.minute, r.rule): (r.matched, r.error_rate, r.firing, r.requests_per_second)
+        for r in windows.error_rate_alerts(logs(spark, five + six + one)).collect()
+    }
+    assert out[(0, "4xx")] == (5, 5.0, False, 100 / 300)
+    assert out[(5, "4xx")] == (6, 6.0, True, 100 / 300)
+    assert out[(10, "4xx")][2] is False and out[(10, "all")] == (1, 1.0, False, 100 / 300)
+    assert out[(0, "all")][2] is True
+
+
+def test_enriched_layout_feeds_detectors(spark):
+    from accesslens.operators.conform import conform_logs, to_access_stream
+
+    rows = [{"client_ip": "192.0.2.5", "uri": f"/p{i % 3}", "session_id": "s", "country_code": "vn",
+             "device_type": "bot", "ts": at(i)} for i in range(40)]
+    canonical = logs(spark, rows)
+    enriched = to_access_stream(canonical).join(
+        canonical.select("ts", "client_ip", "session_id", "country_code", "device_type").distinct(), ["ts", "client_ip"]
+    )
+    back = conform_logs(enriched, "enriched_stream")
+    geo = [(r.country_code, r.device_type, r.request_count) for r in windows.geo_device_breakdown(back).collect()]
+    assert geo == [("vn", "bot", 40)]
+    bots = windows.bot_detection(back).collect()
+    assert [(b.total_requests, b.unique_pages, b.unique_sessions) for b in bots] == [(40, 3, 1)]
