@@ -45,6 +45,8 @@ def run_reports(spark: SparkSession, warehouse: str, names: list[str], output_ro
 
 
 def multi_sink_run_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Several reports and the spike detector from one access stream, each
+    in its own sink; one summary row per output."""
     output_root = new_location(spark, "reports")
     run_reports(spark, warehouse, DEFAULT_REPORTS, output_root, new_location(spark, "reports_checkpoint"))
     summaries = []

@@ -28,12 +28,14 @@ HOURLY_ROLLUP = T.StructType(
 
 
 def refresh_hourly_rollup_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The hourly rollup table, written and read back."""
     path = new_location(spark, "hourly_rollup")
     rollups.refresh_rollup(rollups.hourly_stats(read_table(spark, warehouse, "access_log")), path, "processing_date")
     return spark.read.schema(HOURLY_ROLLUP).parquet(path)
 
 
 def refresh_daily_rollup_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The daily rollup table with top endpoints and agents, written and read back."""
     path = new_location(spark, "daily_rollup")
     daily = rollups.daily_stats(read_table(spark, warehouse, "access_log"))
     rollups.refresh_rollup(daily, path, "date_bucket")
@@ -44,24 +46,30 @@ def refresh_daily_rollup_job(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def gauge_series_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Latest memory-usage sample per series and minute."""
     return metrics.gauge_series(read_table(spark, warehouse, "metric_samples"))
 
 
 def services_up_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Services up per minute with the panel state."""
     return metrics.services_up(read_table(spark, warehouse, "metric_samples"))
 
 
 def counter_rate_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per-second CPU counter growth over trailing five minutes, times 100."""
     return metrics.counter_rate(read_table(spark, warehouse, "metric_samples"))
 
 
 def ingest_lag_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per ingest minute: maximum and p99 ingest delay against the 2,000 ms limit."""
     return lag.ingest_lag(read_table(spark, warehouse, "access_log"))
 
 
 def late_arrivals_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Rows a live one-minute stream with a five-second watermark drops as late."""
     return lag.late_arrivals(read_table(spark, warehouse, "access_log"))
 
 
 def error_log_summary_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Error-log entries per hour, level and host."""
     return error_log.error_log_summary(read_table(spark, warehouse, "error_log"))

@@ -40,32 +40,38 @@ def landed_access_table(spark: SparkSession, warehouse: str, fresh: bool = False
 
 
 def write_access_table_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """All access rows written as a fresh access table and read back."""
     path = landed_access_table(spark, warehouse, fresh=True)
     table = upkeep.read_access_table(spark, path)
     return table.select(*[f.name for f in upkeep.ACCESS_TABLE.fields])
 
 
 def day_request_count_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """One day's requests and errors from the access table, pruned to that day."""
     table = upkeep.read_access_table(spark, landed_access_table(spark, warehouse))
     return upkeep.day_request_count(table, DAY)
 
 
 def day_error_listing_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """One day's failed requests in time order, pruned and pushed down."""
     table = upkeep.read_access_table(spark, landed_access_table(spark, warehouse))
     return upkeep.day_error_listing(table, DAY)
 
 
 def file_inventory_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Rows, bytes and time range per data file of the access table."""
     table = upkeep.read_access_table(spark, landed_access_table(spark, warehouse))
     return upkeep.file_inventory(table)
 
 
 def partition_inventory_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Rows, files and bytes per partition of the access table."""
     table = upkeep.read_access_table(spark, landed_access_table(spark, warehouse))
     return upkeep.partition_inventory(upkeep.file_inventory(table))
 
 
 def compact_with_retention_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The access table rewritten into fewer sorted files without expired dates."""
     src = landed_access_table(spark, warehouse)
     dst = new_location(spark, "access_table_compacted")
     upkeep.compact_table(spark, src, dst, AS_OF, keep_days=90)
@@ -83,10 +89,12 @@ def compact_with_retention_job(spark: SparkSession, warehouse: str) -> DataFrame
 
 
 def retention_expiry_report_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Rows a 90-day retention removes, per expired date."""
     return upkeep.retention_expiry_report(read_table(spark, warehouse, "access_log"), AS_OF, keep_days=90)
 
 
 def land_error_log_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Error-log entries written partitioned by date and level, read back."""
     path = new_location(spark, "error_table")
     upkeep.write_error_table(read_table(spark, warehouse, "error_log"), path)
     data_cols = [f for f in ERROR_LOG.fields if f.name != "log_level"]
