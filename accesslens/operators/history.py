@@ -63,15 +63,19 @@ def first_date(as_of: str | _dt.datetime, days: int) -> _dt.date:
 
 
 def since_date(df: DataFrame, start: _dt.date, time_col: str = "time_local") -> DataFrame:
-    """Rows whose UTC event date is on or after ``start`` (NULL time is out)."""
-    cond = utc_date(time_col) >= F.lit(start)
+    """Rows whose UTC event date is on or after ``start`` (NULL time is out).
+
+    The bound is on the time itself, so the scan can skip row groups by it.
+    """
+    cond = F.col(time_col) >= timestamp_literal(str(start))
     if "processing_date" in df.columns:
         cond = (F.col("processing_date") >= F.lit(start)) & cond
     return df.where(cond)
 
 
 def on_date(df: DataFrame, day: _dt.date, time_col: str = "time_local") -> DataFrame:
-    cond = utc_date(time_col) == F.lit(day)
+    following = day + _dt.timedelta(days=1)
+    cond = (F.col(time_col) >= timestamp_literal(str(day))) & (F.col(time_col) < timestamp_literal(str(following)))
     if "processing_date" in df.columns:
         cond = (F.col("processing_date") == F.lit(day)) & cond
     return df.where(cond)
@@ -199,21 +203,23 @@ def endpoint_percentiles(
     df: DataFrame, as_of=DEFAULT_AS_OF, days: int = 1, at_least: int = 10, k: int = 20
 ) -> DataFrame:
     """Latency mean, p50/p95/p99 and maximum per endpoint with enough timed
-    requests; the ``k`` worst by rounded p95."""
+    requests; the ``k`` worst by rounded p95.
+
+    Ties are rounded up as decimals: the mean is taken over decimals, and
+    interpolated percentiles lose their binary noise first.
+    """
     rows = last_days(df, as_of, days).where(F.col("request_time").isNotNull())
     agg = rows.groupBy(endpoint("request").alias("endpoint")).agg(
         F.count(F.lit(1)).alias("requests"),
-        F.avg("request_time").alias("avg_time"),
+        F.avg(F.col("request_time").cast("decimal(18,6)")).alias("avg_time"),
         F.percentile("request_time", [0.5, 0.95, 0.99]).alias("p"),
         F.max("request_time").alias("max_time"),
     )
     out = agg.where(F.col("requests") >= at_least).select(
         "endpoint",
         "requests",
-        round_half_up("avg_time", 3).alias("avg_time"),
-        round_half_up(F.col("p")[0], 3).alias("p50"),
-        round_half_up(F.col("p")[1], 3).alias("p95"),
-        round_half_up(F.col("p")[2], 3).alias("p99"),
+        round_half_up("avg_time", 3).cast("double").alias("avg_time"),
+        *[round_half_up(round_half_up(F.col("p")[i], 9), 3).alias(name) for i, name in enumerate(["p50", "p95", "p99"])],
         round_half_up("max_time", 3).alias("max_time"),
     )
     return out.orderBy(F.col("p95").desc(), F.col("endpoint").asc_nulls_last()).limit(k)
@@ -329,9 +335,11 @@ ORDER BY request_time DESC, time_local, remote_addr, request LIMIT 50
 """
 
 ENDPOINT_PERCENTILES_SQL = f"""
-SELECT {_ENDPOINT_SQL} AS endpoint, count(*) AS requests, round(avg(request_time), 3) AS avg_time,
-       round(quantile_cont(request_time, 0.5), 3) AS p50, round(quantile_cont(request_time, 0.95), 3) AS p95,
-       round(quantile_cont(request_time, 0.99), 3) AS p99, round(max(request_time), 3) AS max_time
+SELECT {_ENDPOINT_SQL} AS endpoint, count(*) AS requests,
+       ((2 * sum(CAST(round(request_time * 1000000) AS HUGEINT)) + 1000 * count(*)) // (2000 * count(*))) / 1000.0 AS avg_time,
+       round(round(quantile_cont(request_time, 0.5), 9), 3) AS p50,
+       round(round(quantile_cont(request_time, 0.95), 9), 3) AS p95,
+       round(round(quantile_cont(request_time, 0.99), 9), 3) AS p99, round(max(request_time), 3) AS max_time
 FROM access_log WHERE {sql_date('time_local')} >= {_DAY} AND request_time IS NOT NULL
 GROUP BY 1 HAVING count(*) >= 10 ORDER BY p95 DESC, endpoint ASC NULLS LAST LIMIT 20
 """

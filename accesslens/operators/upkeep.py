@@ -17,15 +17,10 @@ from pyspark.sql import types as T
 
 from accesslens.functions.columns import utc_date
 from accesslens.operators.conform import derive_request_fields
-from accesslens.operators.history import as_of_instant
+from accesslens.operators.history import as_of_instant, timestamp_literal
 from accesslens.schema import ACCESS_LOG
 
 HOURLY_LAYOUT = ["processing_date", "processing_hour"]
-# Largest partition list compaction broadcasts (rows of a few dozen bytes).
-MAX_BROADCAST_PARTITIONS = 200_000
-MAX_BROADCAST_CUTS = 2_000_000
-# Quantile grid used to cut a partition into equal-sized slices.
-SLICE_GRID = 256
 DAILY_LAYOUT = ["processing_date"]
 
 ACCESS_TABLE = T.StructType(
@@ -46,20 +41,14 @@ def access_table_rows(access_log: DataFrame) -> DataFrame:
 
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
-# Upper bound on range partitions of one write; plan estimates through
-# generators can be far above the real size.
-MAX_WRITE_TASKS = 100_000
 
 
 def estimated_bytes(df: DataFrame) -> int:
     """Bytes of the relations ``df`` reads, from Catalyst's leaf statistics
     (file sizes for scans).  Leaves of unknown size count as 0, so the
     estimate never exceeds what is actually read."""
-    try:
-        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-        sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
-    except Exception:
-        return 0
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
     return sum(size for size in sizes if size < 2**62)
 
 
@@ -71,7 +60,7 @@ def write_tasks(spark: SparkSession, df: DataFrame | None = None, target_bytes:
     if df is None:
         return floor
     by_size = -(-estimated_bytes(df) // target_bytes)
-    return int(max(floor, min(by_size, MAX_WRITE_TASKS)))
+    return int(max(floor, by_size))
 
 
 def write_partitioned(
@@ -93,7 +82,8 @@ def write_partitioned(
     longer tasks serialise that cost.
     """
     keys = [*partition_cols] + ([sort_col] if sort_col else [])
-    out = df.repartitionByRange(write_tasks(df.sparkSession, df), *keys).sortWithinPartitions(*keys)
+    spread = [F.xxhash64("log_id")] if "log_id" in df.columns else []  # rows without a time are many and equal
+    out = df.repartitionByRange(write_tasks(df.sparkSession, df), *keys, *spread).sortWithinPartitions(*keys)
     (
         out.write.mode(mode)
         .option("compression", "zstd")
@@ -202,7 +192,7 @@ def retention_expiry_report(df: DataFrame, as_of, keep_days: int = 90, time_col:
     cutoff = retention_cutoff(as_of, keep_days)
     day = utc_date(time_col)
     return (
-        df.where(day < F.lit(cutoff))
+        df.where(F.col(time_col) < timestamp_literal(str(cutoff)))
         .groupBy(day.alias("processing_date"))
         .agg(F.count(F.lit(1)).alias("expired_rows"))
     )
@@ -236,9 +226,11 @@ def compact_table(
     # Cut each partition at quantiles of its event time, so its slices hold
     # about equal numbers of rows even when traffic within the hour is
     # uneven.  The quantiles come from a fixed-size sketch per partition.
-    grid = [i / SLICE_GRID for i in range(1, SLICE_GRID)]
+    most, total = before.agg(F.max("slices"), F.sum("slices")).first()
+    steps = max(2, int(most or 1))
+    grid = [i / steps for i in range(1, steps)]
     quantiles = kept.groupBy(*HOURLY_LAYOUT).agg(
-        F.percentile_approx(F.unix_micros("time_local"), grid, 10000).alias("_q")
+        F.percentile_approx(F.unix_micros("time_local"), grid, max(10_000, 20 * steps)).alias("_q")
     )
     plan = before.join(quantiles, [before[c].eqNullSafe(quantiles[c]) for c in HOURLY_LAYOUT], "left").select(
         before["processing_date"].alias("_date"), before["processing_hour"].alias("_hour"), "slices", "_q"
@@ -249,27 +241,23 @@ def compact_table(
             F.sequence(F.lit(1), F.col("slices") - 1),
             lambda j: F.col("_q")[
                 F.least(
-                    F.greatest(F.round(j * F.lit(SLICE_GRID) / F.col("slices")).cast("int") - 1, F.lit(0)),
-                    F.lit(SLICE_GRID - 2),
+                    F.greatest(F.round(j * F.lit(steps) / F.col("slices")).cast("int") - 1, F.lit(0)),
+                    F.lit(steps - 2),
                 )
             ],
         ),
     ).otherwise(F.array().cast("array<bigint>"))
-    partition_slices = plan.select("_date", "_hour", cuts.alias("_cuts")).persist()
-    # One row per (date, hour) partition holding its cut points; broadcast it
-    # only when both counts are checked to be small, else a shuffled join.
-    size = partition_slices.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.size("_cuts")).alias("cuts")).first()
-    small = size["rows"] <= MAX_BROADCAST_PARTITIONS and (size["cuts"] or 0) <= MAX_BROADCAST_CUTS
-    slices = F.broadcast(partition_slices) if small else partition_slices
+    partition_slices = plan.select("_date", "_hour", "slices", cuts.alias("_cuts"))
     t = F.unix_micros("time_local")
-    slice_no = F.coalesce(F.size(F.filter(F.col("_cuts"), lambda c: c <= t)), F.lit(0)).cast("int")
+    by_time = F.size(F.filter(F.col("_cuts"), lambda c: c <= t))
+    by_hash = F.pmod(F.xxhash64("log_id"), F.col("slices"))  # rows without a time
+    slice_no = F.coalesce(F.when(t.isNull(), by_hash).otherwise(by_time), F.lit(0)).cast("int")
     on = F.col("processing_date").eqNullSafe(F.col("_date")) & F.col("processing_hour").eqNullSafe(F.col("_hour"))
-    joined = kept.join(slices, on, "left").select(*table.columns, slice_no.alias("_slice"))
-    out = joined.repartition(*HOURLY_LAYOUT, "_slice").sortWithinPartitions(*HOURLY_LAYOUT, "time_local")
+    joined = kept.join(partition_slices, on, "left").select(*table.columns, slice_no.alias("_slice"))
+    out = joined.repartitionByRange(max(1, int(total or 1)), *HOURLY_LAYOUT, "_slice").sortWithinPartitions(*HOURLY_LAYOUT, "time_local")
     out.drop("_slice").write.mode("errorifexists").option("compression", "zstd").partitionBy(*HOURLY_LAYOUT).parquet(
         dst
     )
-    partition_slices.unpersist()
     after = partition_inventory(file_inventory(read_access_table(spark, dst)))
     diff = before.alias("b").join(
         after.alias("a"),

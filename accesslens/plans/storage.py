@@ -20,28 +20,16 @@ AS_OF = "2026-04-30 23:59:59"
 DAY = "2026-04-30"
 
 
-_LANDED: dict[tuple[str, str], str] = {}
-
-
-def landed_access_table(spark: SparkSession, warehouse: str, fresh: bool = False) -> str:
-    """Path of an access table holding all of ``access_log``.
-
-    The read-only jobs of one application share the table landed first for a
-    warehouse folder; ``fresh=True`` always writes a new one.
-    """
-    key = (spark.sparkContext.applicationId, warehouse)
-    if fresh or key not in _LANDED:
-        path = new_location(spark, "access_table")
-        upkeep.write_access_table(read_table(spark, warehouse, "access_log"), path)
-        if fresh:
-            return path
-        _LANDED[key] = path
-    return _LANDED[key]
+def landed_access_table(spark: SparkSession, warehouse: str) -> str:
+    """Path of a new access table holding all rows that ``access_log`` has now."""
+    path = new_location(spark, "access_table")
+    upkeep.write_access_table(read_table(spark, warehouse, "access_log"), path)
+    return path
 
 
 def write_access_table_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """All access rows written as a fresh access table and read back."""
-    path = landed_access_table(spark, warehouse, fresh=True)
+    path = landed_access_table(spark, warehouse)
     table = upkeep.read_access_table(spark, path)
     return table.select(*[f.name for f in upkeep.ACCESS_TABLE.fields])
 

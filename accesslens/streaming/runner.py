@@ -33,7 +33,7 @@ REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
     "health_pulse": (windows.health_pulse, SHORT_DELAY),
     "approx_unique_visitors": (windows.approx_unique_visitors, SHORT_DELAY),
     "approx_latency_percentiles": (windows.approx_latency_percentiles, SHORT_DELAY),
-    "error_rate_alerts": (windows.error_rate_alerts, SHORT_DELAY),
+    "error_rate_alerts": (lambda logs: windows.error_rate_alerts(logs).where("firing"), SHORT_DELAY),
     "brute_force_alerts": (windows.brute_force_alerts, SHORT_DELAY),
     "bot_detection": (windows.bot_detection, LONG_DELAY),
     "geo_device_breakdown": (windows.geo_device_breakdown, LONG_DELAY),

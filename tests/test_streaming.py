@@ -138,7 +138,7 @@ def _streamed(spark, out: Path, name: str):
         ("top_pages", windows.top_pages),
         ("error_bursts", windows.error_bursts),
         ("health_pulse", windows.health_pulse),
-        ("error_rate_alerts", windows.error_rate_alerts),
+        ("error_rate_alerts", lambda logs: windows.error_rate_alerts(logs).where("firing")),
         ("brute_force_alerts", windows.brute_force_alerts),
         ("geo_device_breakdown", windows.geo_device_breakdown),
         ("resource_health", windows.resource_health),
