@@ -2,7 +2,6 @@
 
 from accesslens.functions.columns import (
     count_where,
-    exact_distinct,
     is_error,
     latency_ms_from_seconds,
     local_hour,
@@ -18,7 +17,6 @@ from accesslens.functions.request import endpoint, request_fields, request_metho
 __all__ = [
     "count_where",
     "endpoint",
-    "exact_distinct",
     "is_error",
     "latency_ms_from_seconds",
     "local_hour",

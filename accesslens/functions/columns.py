@@ -91,18 +91,6 @@ def latency_ms_from_seconds(seconds: str | Column) -> Column:
     return F.round(col_of(seconds).cast("decimal(38,9)") * 1000, 0).cast("int")
 
 
-def exact_distinct(c: str | Column, streaming: bool) -> Column:
-    """Exact distinct count of non-NULL values.
-
-    Streaming aggregations reject ``count(DISTINCT)``; a set of the values has
-    the same meaning and is accepted in state.
-    """
-    c = col_of(c)
-    if streaming:
-        return F.size(F.collect_set(c)).cast("bigint")
-    return F.countDistinct(c)
-
-
 def rows_where(fields: dict[str, Column], keep) -> Column:
     """Generator that yields ``fields`` as one row when ``keep(row)`` holds
     and no row otherwise; use with ``select(..., rows_where(...))``.

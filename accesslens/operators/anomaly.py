@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.functions.columns import count_where, exact_distinct, is_error
+from accesslens.operators.windows import all_rows, error_rows, per_window
 
 FEATURES = ["f_requests", "f_errors", "f_pages", "f_latency"]
 Z_SCALE = 0.6745
@@ -33,16 +33,17 @@ MIN_SPREAD = 0.5
 
 def window_features(df: DataFrame, size: str = "5 minutes") -> DataFrame:
     """Per window and address: raw measures and the model features."""
-    rows = df.where(F.col("ts").isNotNull())
-    agg = rows.groupBy(F.window("ts", size).alias("w"), "client_ip").agg(
-        F.count(F.lit(1)).alias("requests"),
-        count_where(is_error()).alias("errors"),
-        exact_distinct("uri", df.isStreaming).alias("unique_pages"),
-        F.avg("latency_ms").alias("avg_latency"),
+    agg = per_window(
+        df,
+        size,
+        ["client_ip"],
+        {"requests": all_rows(), "errors": error_rows()},
+        {"avg_latency": "latency_ms"},
+        {"unique_pages": "uri"},
     )
     return agg.select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
         "client_ip",
         "requests",
         (F.col("errors") / F.col("requests")).alias("error_share"),

@@ -96,7 +96,6 @@ def conform_logs(df: DataFrame, layout: str) -> DataFrame:
         cols = {
             "ts": F.col("ts"),
             "client_ip": F.col("client_ip"),
-            "request": F.concat_ws(" ", method, uri),
             "method": method,
             "uri": uri,
             "status": F.col("http_status"),

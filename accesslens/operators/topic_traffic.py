@@ -129,14 +129,14 @@ def top_ips_windowed(
     return ranked.where(F.col("rank") <= k).drop("rank")
 
 
-def _top_per_window_stream(df: DataFrame, size: str, at_least: int, k: int, ts: str) -> DataFrame:
+def _top_per_window_stream(df: DataFrame, size: str, at_least: int, k: int, ts: str, buckets: int = 256) -> DataFrame:
     """Per-window top-k on a stream, where analytic windows are not allowed.
 
-    The (window, address) counts are aggregated a second time, grouped on the
-    watermarked ``window`` column, into a list of (negated count, address)
-    entries; sorting that list and keeping the first ``k`` ranks by count
-    with ties to the smaller address.  Both aggregations run in append mode,
-    so each window is emitted once, after the watermark closes it.
+    The (window, address) counts are dealt to ``buckets`` by a hash of the
+    address.  Each bucket keeps its first ``k`` by (negated count, address),
+    and the window's first ``k`` are chosen from those, so no state row holds
+    all addresses of a window.  All aggregations run in append mode: each
+    window is emitted once, after the watermark closes it.
     """
     rows, win = _window(df, size, ts)
     counts = rows.groupBy(win, F.col("remote_addr").alias("top_item")).agg(
@@ -144,12 +144,12 @@ def _top_per_window_stream(df: DataFrame, size: str, at_least: int, k: int, ts:
         F.sum("body_bytes_sent").cast("bigint").alias("total_bytes"),
     )
     entries = F.struct((-F.col("request_count")).alias("neg"), "top_item", "request_count", "total_bytes")
-    per_window = (
-        counts.where(F.col("request_count") >= at_least)
-        .groupBy("window")
-        .agg(F.collect_list(entries).alias("items"))
-    )
-    top = per_window.select("window", F.inline(F.slice(F.sort_array("items"), 1, k)))
+    bucket = F.pmod(F.xxhash64("top_item"), F.lit(buckets)).alias("bucket")
+    first = lambda items: F.slice(F.sort_array(items), 1, k)
+    per_bucket = counts.where(F.col("request_count") >= at_least).groupBy("window", bucket)
+    per_bucket = per_bucket.agg(first(F.collect_list(entries)).alias("items"))
+    per_window = per_bucket.groupBy("window").agg(first(F.flatten(F.collect_list("items"))).alias("items"))
+    top = per_window.select("window", F.inline("items"))
     return top.select(
         *_bounds(),
         F.lit("TOP_IP").alias("analysis_type"),

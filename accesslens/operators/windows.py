@@ -9,8 +9,8 @@ starts with ``window_start`` and ``window_end``.
 Plans: one hash aggregation per job, partially aggregated before the shuffle
 on (window, keys).  A hot key (one address holding a third of the traffic)
 is split by the window itself and collapsed map-side, so no task receives
-its raw rows.  Exact distinct counts use ``count(DISTINCT)`` in batch and a
-per-group set on streams, where Spark rejects ``count(DISTINCT)``.
+its raw rows.  Exact distinct counts use ``count(DISTINCT)`` in batch; on
+streams, where Spark rejects it, rows are aggregated per distinct value first.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accesslens.functions.columns import count_where, exact_distinct, is_error, percent, round_half_up
+from accesslens.functions.columns import count_where, is_error, percent, round_half_up
 from accesslens.operators.oracle_sql import mean_r, ratio_r, window_end, window_start, with_logs
 
 
@@ -34,15 +34,69 @@ def _mean_latency() -> Column:
     return F.avg("latency_ms")
 
 
+COUNT = (F.count, F.sum)
+SUM = (F.sum, F.sum)
+MIN = (F.min, F.min)
+MAX = (F.max, F.max)
+
+
+def per_window(
+    df: DataFrame,
+    size: str,
+    keys: list[str],
+    totals: dict[str, tuple],
+    means: dict[str, str],
+    distinct: dict[str, str],
+) -> DataFrame:
+    """One row per ``window`` and ``keys`` with totals, means and exact distinct counts.
+
+    ``totals`` maps a name to a column and one of ``COUNT``, ``SUM``, ``MIN``
+    and ``MAX``; ``means`` and ``distinct`` map names to columns.  On a stream
+    the rows are aggregated per distinct value first and the values are counted
+    after that, so state holds one small row per value and never a set.
+    """
+    rows, win = _window(df, size)
+    if not df.isStreaming:
+        return rows.groupBy(win, *keys).agg(
+            *[first(c).alias(name) for name, (c, (first, _)) in totals.items()],
+            *[F.avg(c).alias(name) for name, c in means.items()],
+            *[F.countDistinct(c).alias(name) for name, c in distinct.items()],
+        )
+    for name, c in means.items():
+        totals = totals | {f"{name}_sum": (c, SUM), f"{name}_count": (c, COUNT)}
+    values = [F.struct(F.lit(i).alias("of"), F.col(c).alias("value")) for i, c in enumerate(distinct.values())]
+    per_value = rows.withColumn("counted", F.explode(F.array(*values))).groupBy(win, *keys, "counted").agg(
+        *[first(c).alias(name) for name, (c, (first, _)) in totals.items()]
+    )
+    # A row appears once per counted column; its totals are taken from the first.
+    once = F.col("counted.of") == 0
+    merged = per_value.groupBy("window", *keys).agg(
+        *[merge(F.when(once, F.col(name))).alias(name) for name, (_, (_, merge)) in totals.items()],
+        *[F.count(F.when(F.col("counted.of") == i, F.col("counted.value"))).alias(n) for i, n in enumerate(distinct)],
+    )
+    mean = {n: F.try_divide(F.col(f"{n}_sum").cast("double"), F.col(f"{n}_count").cast("double")) for n in means}
+    return merged.withColumns(mean)
+
+
+def all_rows() -> tuple:
+    """The number of rows, as one of the ``totals`` of :func:`per_window`."""
+    return F.lit(1), COUNT
+
+
+def error_rows() -> tuple:
+    """The number of rows with an error status, likewise."""
+    return F.when(F.col("status") >= 400, 1), COUNT
+
+
 def traffic_overview(df: DataFrame, size: str = "1 minute") -> DataFrame:
     """Requests, distinct visitors, mean size and latency, and errors per window."""
-    rows, win = _window(df, size)
-    agg = rows.groupBy(win).agg(
-        F.count(F.lit(1)).alias("total_requests"),
-        exact_distinct("client_ip", df.isStreaming).alias("unique_visitors"),
-        F.avg("bytes_sent").alias("avg_size"),
-        _mean_latency().alias("avg_latency"),
-        count_where(is_error()).alias("error_count"),
+    agg = per_window(
+        df,
+        size,
+        [],
+        {"total_requests": all_rows(), "error_count": error_rows()},
+        {"avg_size": "bytes_sent", "avg_latency": "latency_ms"},
+        {"unique_visitors": "client_ip"},
     )
     return agg.select(
         *_bounds(),
@@ -93,7 +147,7 @@ def top_pages(df: DataFrame, size: str = "5 minutes", at_least: int = 10) -> Dat
 
 def error_bursts(df: DataFrame, size: str = "30 seconds", at_least: int = 3) -> DataFrame:
     """(status, uri, client) combinations with at least ``at_least`` errors per window."""
-    rows, win = _window(df.where(is_error()), size)
+    rows, win = _window(df.where(F.col("status") >= 400), size)
     agg = rows.groupBy(win, "status", "uri", "client_ip").agg(F.count(F.lit(1)).alias("error_count"))
     return agg.where(F.col("error_count") >= at_least).select(
         *_bounds(), "status", "uri", "client_ip", "error_count"
@@ -233,12 +287,13 @@ def traffic_spikes(
 def bot_detection(df: DataFrame, size: str = "5 minutes", more_than: int = 30) -> DataFrame:
     """Busy addresses per window with page and session spread, classified as
     suspected bot, likely bot or human (first matching rule wins)."""
-    rows, win = _window(df, size)
-    agg = rows.groupBy(win, "client_ip").agg(
-        F.count(F.lit(1)).alias("total_requests"),
-        exact_distinct("uri", df.isStreaming).alias("unique_pages"),
-        exact_distinct("session_id", df.isStreaming).alias("unique_sessions"),
-        _mean_latency().alias("avg_latency"),
+    agg = per_window(
+        df,
+        size,
+        ["client_ip"],
+        {"total_requests": all_rows()},
+        {"avg_latency": "latency_ms"},
+        {"unique_pages": "uri", "unique_sessions": "session_id"},
     )
     ratio = F.try_divide(F.col("total_requests").cast("double"), F.col("unique_pages").cast("double"))
     suspected = (F.col("total_requests") > 100) & (F.col("unique_pages") < 5) & (F.col("avg_latency") < 50)
@@ -262,13 +317,13 @@ def bot_detection(df: DataFrame, size: str = "5 minutes", more_than: int = 30) -
 
 def geo_device_breakdown(df: DataFrame, size: str = "10 minutes") -> DataFrame:
     """Traffic per country and device type per window."""
-    rows, win = _window(df, size)
-    agg = rows.groupBy(win, "country_code", "device_type").agg(
-        F.count(F.lit(1)).alias("request_count"),
-        exact_distinct("client_ip", df.isStreaming).alias("unique_ips"),
-        F.avg("bytes_sent").alias("avg_size"),
-        _mean_latency().alias("avg_latency"),
-        count_where(is_error()).alias("error_count"),
+    agg = per_window(
+        df,
+        size,
+        ["country_code", "device_type"],
+        {"request_count": all_rows(), "error_count": error_rows()},
+        {"avg_size": "bytes_sent", "avg_latency": "latency_ms"},
+        {"unique_ips": "client_ip"},
     )
     return agg.select(
         *_bounds(),
@@ -287,14 +342,18 @@ def session_activity(df: DataFrame, size: str = "15 minutes", more_than: int = 5
     """Active (session, address) pairs per window: views, pages, first and
     last request, duration, bytes and mean latency.  Sessions are not split
     by inactivity; the window bounds them."""
-    rows, win = _window(df, size)
-    agg = rows.groupBy(win, "session_id", "client_ip").agg(
-        F.count(F.lit(1)).alias("page_views"),
-        exact_distinct("uri", df.isStreaming).alias("unique_pages"),
-        F.min("ts").alias("session_start"),
-        F.max("ts").alias("session_end"),
-        F.sum("bytes_sent").alias("total_bytes_transferred"),
-        _mean_latency().alias("avg_latency"),
+    agg = per_window(
+        df,
+        size,
+        ["session_id", "client_ip"],
+        {
+            "page_views": all_rows(),
+            "session_start": ("ts", MIN),
+            "session_end": ("ts", MAX),
+            "total_bytes_transferred": ("bytes_sent", SUM),
+        },
+        {"avg_latency": "latency_ms"},
+        {"unique_pages": "uri"},
     )
     minutes = (F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(60_000_000.0)
     return agg.where(F.col("page_views") > more_than).select(
@@ -383,12 +442,13 @@ AUTH_FAILURE_STATUSES = [401, 403]
 
 def brute_force_alerts(df: DataFrame, size: str = "5 minutes", at_least: int = 10) -> DataFrame:
     """Addresses with at least ``at_least`` 401/403 responses in a window."""
-    rows, win = _window(df.where(F.col("status").isin(AUTH_FAILURE_STATUSES)), size)
-    agg = rows.groupBy(win, "client_ip").agg(
-        F.count(F.lit(1)).alias("failed_attempts"),
-        exact_distinct("uri", df.isStreaming).alias("distinct_uris"),
-        F.min("ts").alias("first_attempt"),
-        F.max("ts").alias("last_attempt"),
+    agg = per_window(
+        df.where(F.col("status").isin(AUTH_FAILURE_STATUSES)),
+        size,
+        ["client_ip"],
+        {"failed_attempts": all_rows(), "first_attempt": ("ts", MIN), "last_attempt": ("ts", MAX)},
+        {},
+        {"distinct_uris": "uri"},
     )
     return agg.where(F.col("failed_attempts") >= at_least).select(
         *_bounds(), "client_ip", "failed_attempts", "distinct_uris", "first_attempt", "last_attempt"

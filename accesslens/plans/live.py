@@ -14,7 +14,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from accesslens.operators.alerts import spike_alerts
 from accesslens.plans.workspace import new_location
 from accesslens.streaming.runner import access_stream, report_stream, start_reports
 from accesslens.streaming.spikes import OUTPUT_SCHEMA, classify_spike_stream
@@ -26,7 +28,8 @@ COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, client_ip string,
 def run_reports(spark: SparkSession, warehouse: str, names: list[str], output_root: str, checkpoint_root: str) -> None:
     """Run the named reports until the present input is processed; with
     ``spike_counts`` among them, also classify the closed counts with the
-    stateful spike detector into ``output_root/traffic_spikes``."""
+    stateful spike detector into ``output_root/traffic_spikes`` and send the
+    spikes to ``output_root/spike_alerts``."""
     queries = start_reports(access_stream(spark, warehouse), names, output_root, checkpoint_root)
     for query in queries.values():
         query.awaitTermination()
@@ -42,6 +45,16 @@ def run_reports(spark: SparkSession, warehouse: str, names: list[str], output_ro
             .start(f"{output_root}/traffic_spikes")
         )
         query.awaitTermination()
+        start_spike_alerts(spark, f"{output_root}/traffic_spikes", f"{output_root}/spike_alerts", f"{checkpoint_root}/spike_alerts").awaitTermination()
+
+
+def start_spike_alerts(spark: SparkSession, spikes: str, sink: str, checkpoint: str) -> StreamingQuery:
+    """Append the detected spikes among the classified counts in ``spikes`` to
+    the alert sink, each once: the checkpoint knows what was read, and the
+    sink's commit log what was written."""
+    alerts = spike_alerts(spark.readStream.schema(OUTPUT_SCHEMA).parquet(spikes))
+    writer = alerts.writeStream.queryName("spike_alerts").option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).format("parquet").start(sink)
 
 
 def multi_sink_run_job(spark: SparkSession, warehouse: str) -> DataFrame:

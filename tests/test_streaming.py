@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from accesslens.operators import alerts, windows
 from accesslens.operators.conform import conform_access_log
+from accesslens.plans.live import start_spike_alerts
 from accesslens.schema import ACCESS_LOG
 from accesslens.sources.tables import read_table
 from accesslens.streaming import runner
@@ -83,6 +84,7 @@ def _classify_spikes(spark, out: str, ckpt: str) -> None:
         .start(f"{out}/spikes")
     )
     q.awaitTermination()
+    start_spike_alerts(spark, f"{out}/spikes", f"{out}/spike_alerts", f"{ckpt}/spike_alerts").awaitTermination()
 
 
 NAMES = [
@@ -165,6 +167,14 @@ def test_spike_state_equals_batch(spark, replay):
     assert sorted(_spark_rows(got.select(*expected.columns)), key=repr) == sorted(_spark_rows(expected), key=repr)
 
 
+def test_spikes_reach_the_alert_sink_once(spark, replay):
+    out, logs = replay
+    got = spark.read.parquet(str(out / "spike_alerts"))
+    expected = alerts.spike_alerts(windows.traffic_spikes(logs))
+    assert got.count() > 0
+    assert sorted(_spark_rows(got.select(*expected.columns)), key=repr) == sorted(_spark_rows(expected), key=repr)
+
+
 def test_running_totals_update_mode(spark, tmp_path):
     warehouse = data_dir("sf0.001")
     stream = read_table(spark, warehouse, "access_log", streaming=True)
