@@ -111,6 +111,35 @@ def daily_stats(df: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def restated_daily_stats(df: DataFrame) -> DataFrame:
+    """The daily rollup with late rows and without copies, beside what each day first showed.
+
+    A row is late if it was ingested after its date had ended.  The published
+    figures count every delivery that was there by then, copies included.
+    """
+    rows = df.where(F.col("time_local").isNotNull()).withColumn("date_bucket", utc_date("time_local"))
+    late = utc_date("log_timestamp") > F.col("date_bucket")
+    shown = rows.groupBy("date_bucket").agg(
+        count_where(~late).alias("published_requests"),
+        count_where(~late & is_error()).alias("_errors"),
+        F.countDistinct(F.when(late, F.col("log_id"))).alias("late_requests"),
+    )
+    daily = daily_stats(df.dropDuplicates(["log_id"]))
+    return shown.join(daily, "date_bucket").select(
+        "date_bucket",
+        "published_requests",
+        percent("_errors", "published_requests").alias("published_error_rate"),
+        "late_requests",
+        *daily.columns[1:],
+    )
+
+
+def restate_rollup(restated: DataFrame, path: str) -> None:
+    """Replace the rows of the daily rollup in ``path`` for dates that had late rows or copies."""
+    changed = restated.where("late_requests > 0 or published_requests <> total_requests")
+    refresh_rollup(changed.drop("published_requests", "published_error_rate", "late_requests"), path, "date_bucket")
+
+
 def refresh_rollup(rollup: DataFrame, path: str, partition_col: str) -> None:
     """Write ``rollup`` to ``path`` partitioned by ``partition_col``,
     replacing only the partitions present in ``rollup``."""
@@ -163,3 +192,19 @@ SELECT base.date_bucket, total_requests, unique_ips, total_bytes, avg_response_t
        coalesce(top_endpoints, []) AS top_endpoints, coalesce(top_user_agents, []) AS top_user_agents
 FROM base LEFT JOIN ep USING (date_bucket) LEFT JOIN ua USING (date_bucket)
 """
+
+# "Copies" are rows that agree in every column.
+RESTATE_DAILY_ROLLUP_SQL = f"""
+WITH d AS ({REFRESH_DAILY_ROLLUP_SQL.replace("FROM access_log", "FROM (SELECT DISTINCT * FROM access_log)")}),
+r AS (
+  SELECT log_id, status, CAST(timezone('UTC', time_local) AS DATE) AS date_bucket,
+         timezone('UTC', log_timestamp) >= CAST(timezone('UTC', time_local) AS DATE) + INTERVAL 1 DAY AS late
+  FROM access_log WHERE time_local IS NOT NULL),
+p AS (
+  SELECT date_bucket, count(*) FILTER (WHERE NOT late) AS published_requests,
+         100.0 * count(*) FILTER (WHERE NOT late AND status >= 400) / nullif(count(*) FILTER (WHERE NOT late), 0)
+           AS published_error_rate,
+         count(DISTINCT log_id) FILTER (WHERE late) AS late_requests
+  FROM r GROUP BY date_bucket)
+SELECT * FROM p JOIN d USING (date_bucket)
+"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from accesslens.operators import error_log, lag, metrics, rollups
+from accesslens.operators import error_log, incidents, lag, metrics, rollups
+from accesslens.operators.conform import conform_access_log
 from accesslens.plans.workspace import new_location
 from accesslens.sources.tables import read_table
 
@@ -73,3 +74,23 @@ def late_arrivals_job(spark: SparkSession, warehouse: str) -> DataFrame:
 def error_log_summary_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """Error-log entries per hour, level and host."""
     return error_log.error_log_summary(read_table(spark, warehouse, "error_log"))
+
+
+def alert_incidents_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Alerts on error rates, spikes, bots and password guessing, merged into incidents."""
+    return incidents.incidents(incidents.alert_feed(conform_access_log(read_table(spark, warehouse, "access_log"))))
+
+
+def login_breakins_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Successful requests right after many refused ones of the same address to the same page."""
+    return incidents.login_breakins(conform_access_log(read_table(spark, warehouse, "access_log")))
+
+
+def server_error_causes_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Server errors per hour and host beside the causes that the error log names."""
+    return incidents.server_error_causes(read_table(spark, warehouse, "access_log"), read_table(spark, warehouse, "error_log"))
+
+
+def restate_daily_rollup_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Daily figures as first published and as restated after late and repeated deliveries."""
+    return rollups.restated_daily_stats(read_table(spark, warehouse, "access_log"))
