@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -67,20 +68,32 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
 
 
 def occurrences(docs: DataFrame) -> DataFrame:
-    """One row per anchor of ``docs`` (``doc``, ``version``, ``data``)."""
+    """One row per anchor of ``docs`` (``doc``, ``version``, ``data``).
+
+    ``later`` marks those whose surroundings occur earlier among the rows read
+    together.  They need no comparison with others, so they get a number of
+    their own as ``anchor``; a passage that very many documents share thus
+    doesn't send them all to one task.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                found = [anchors(d.as_py()) for d in part.column(2)]
-                row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
-                _, *columns = (np.concatenate(c) for c in zip(*found))
-                yield pa.RecordBatch.from_arrays([part.column(0).take(row), part.column(1).take(row), *map(pa.array, columns)], names)
-
-    names = ["doc", "version", "anchor", "around", "start", "end"]
+                part = part.take(pc.sort_indices(part, sort_keys=[("doc", "ascending"), ("version", "ascending")]))
+                ids = list(zip(part.column(0).to_pylist(), part.column(1).to_pylist()))
+                found = [anchors(b"" if i and ids[i] == ids[i - 1] else d.as_py()) for i, d in enumerate(part.column(2))]
+                row = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+                _, anchor, around, start, end = (np.concatenate(c) for c in zip(*found))
+                later = np.ones(len(around), bool)
+                later[np.unique(around, return_index=True)[1]] = False
+                own = mix((around + start).view(np.uint64) ^ mix(part.column(1).to_numpy().view(np.uint64)[row])).view(np.int64)
+                columns = [np.where(later, own, anchor), around, start, end, later]
+                yield pa.RecordBatch.from_arrays([*(part.column(i).take(pa.array(row)) for i in (0, 1)), *map(pa.array, columns)], names)
+
+    names = ["doc", "version", "anchor", "around", "start", "end", "later"]
     kind = docs.schema["doc"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc {kind}, version long, anchor long, around long, start long, end long")
+    return docs.mapInArrow(run, f"doc {kind}, version long, anchor long, around long, start long, end long, later boolean")
 
 
 def sorted_suffixes(text: np.ndarray, depth: int = SPAN) -> np.ndarray:
@@ -180,7 +193,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     dealt = occurrences(docs).repartition("anchor")
     first = F.rank().over(Window.partitionBy("anchor", "around").orderBy("doc", "version", "start"))
     every = Window.partitionBy("anchor")
-    judged = dealt.withColumns({"nth": first, "several": F.min("around").over(every) != F.max("around").over(every)})
+    judged = dealt.withColumns({"nth": F.when(F.col("later"), 2).otherwise(first), "several": F.min("around").over(every) != F.max("around").over(every)})
     judged = saved(judged.where("nth > 1 or several"), "repeated-anchors")
 
     places = judged.where("nth = 1").groupBy("doc", "version").agg(F.collect_set(F.struct("anchor", "start", "end")).alias("places"))
