@@ -4,16 +4,13 @@ A document leaks a benchmark item if some stretch of it turns into the item by
 editing at most a fifth of the item's words.  Words are lower-case runs of
 letters and digits, so punctuation and line breaks don't hide a leak.
 
-1. Stretches as long as an item that share too few word pairs with the
-   benchmark to be within the distance are left out (a bound, not a guess).
-2. A random walk through the rest maps edit distance to Hamming distance: at
-   each step the walk writes the current word and moves on or stays, as a
-   random bit of the word says.  Two sequences that differ by an edit fall
-   back into step soon after it.
-3. Locality-sensitive hashing by sampling places of the walks proposes pairs of
-   stretch and item; walks and samples are repeated until edited copies of the
-   items themselves are found at the wanted recall.
-4. The exact edit distance decides.
+1. An item that allows e edits is cut into e + 1 segments.  An edit changes one
+   segment at most, so every leak holds one of them word for word; segments
+   found in a document propose places.  No leak is lost here.
+2. Places that share too few word pairs with the benchmark to be within the
+   distance are left out (a bound, not a guess).
+3. The exact edit distance decides.  Both ends of the stretch are free, so words
+   around it and the ends of the document cost nothing.
 
 The benchmark goes to the executors in blocks of bounded size, one pass over
 the documents per block; documents are never shuffled.  Null and empty texts
@@ -22,7 +19,7 @@ leak nothing, items below ``MIN_WORDS`` words identify nothing.
 
 from __future__ import annotations
 
-import math
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -37,104 +34,76 @@ from accesslens.llm.wordhash import chunks, mix, word_hashes
 #: Share of an item's words that may be edited.
 TOLERANCE = 0.2
 MIN_WORDS = 5
-RECALL = 0.99
-#: Places that must agree in a repetition.
-SAMPLED = 2
 #: Characters of benchmark text sent to the executors at once.
 BLOCK_CHARS = 4_000_000
 
 _TABLE = 1 << 20
+#: Proposed places looked at together, and words of text compared together.
+_PLACES, _CELLS = 1 << 20, 1 << 15
 
 
 def item_words(text: str | None) -> np.ndarray:
     return word_hashes((text or "").lower().encode("utf-8", "surrogatepass"))[1]
 
 
-def signatures(words: np.ndarray, seed: int) -> np.ndarray:
-    """One hash per row of ``words``, of ``SAMPLED`` symbols of its random walk.
+def grams(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each place on, along the last axis."""
+    salts = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
+    places = max(0, words.shape[-1] - size + 1)
+    return sum((words[..., k : k + places] * salts[k] for k in range(size)), np.uint64(0))
 
-    Of the up to 3n steps over n words the first n are sampled, as fewer edits
-    lie before them.  Rows of a length are sampled at the same steps, and no
-    walk goes on after its last sampled step.
+
+def closest(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row by row the stretch of ``texts`` with the least word edit distance to ``items``: distance, start and end.
+
+    Each cell holds the distance times ``unit`` plus the start of the stretch.
     """
-    rows, n = words.shape
-    sampled = set(np.random.default_rng([seed, n]).choice(n, SAMPLED, replace=False).tolist())
-    padded = np.concatenate([words, np.zeros((rows, 1), np.uint64)], axis=1).ravel()
-    place = np.arange(rows) * (n + 1)
-    end, out = place + n, np.full(rows, seed, np.uint64)
-    for step in range(max(sampled) + 1):
-        if step % 64 == 0:  # a word's next 64 random bits
-            coins = mix(padded ^ mix(np.uint64([(seed << 20) + step + 1])))
-        if step in sampled:
-            out = mix(out ^ padded[place]) + np.uint64(1)
-        place += (coins[place] >> np.uint64(step % 64) & np.uint64(1)).view(np.int64)
-        np.minimum(place, end, out=place)
-    return out
-
-
-def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Word edit distance between the rows of ``a`` and of ``b``, row by row."""
-    steps = np.arange(b.shape[1] + 1)
-    row = np.tile(steps, (len(a), 1))
-    for i in range(a.shape[1]):
-        best = np.empty_like(row)
-        best[:, 0] = i + 1
-        best[:, 1:] = np.minimum(row[:, 1:] + 1, row[:, :-1] + (a[:, i : i + 1] != b))
-        row = np.minimum.accumulate(best - steps, axis=1) + steps
-    return row[:, -1]
+    unit = texts.shape[1] + 1
+    steps = np.arange(unit)
+    row = np.tile(steps, (len(texts), 1))
+    for i in range(items.shape[1]):
+        best = row + unit
+        np.minimum(best[:, 1:], row[:, :-1] + (items[:, i : i + 1] != texts) * unit, out=best[:, 1:])
+        row = np.minimum.accumulate(best - steps * unit, axis=1) + steps * unit
+    end = unit - 1 - row[:, ::-1].argmin(axis=1)
+    return *np.divmod(row[np.arange(len(row)), end], unit), end
 
 
 class LeakFinder:
     """Index of one block of benchmark items."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray]], tolerance: float = TOLERANCE, recall: float = RECALL):
+    def __init__(self, items: list[tuple[int, np.ndarray]], tolerance: float = TOLERANCE):
         self.tolerance = tolerance
         lengths = defaultdict(list)
         for item, words in items:
             lengths[len(words)].append((item, words))
         self.items = {n: (np.array([i for i, _ in x]), np.stack([w for _, w in x])) for n, x in sorted(lengths.items())}
         self.known = np.zeros(_TABLE, np.uint64)
-        for k, (_, words) in enumerate(self.items.values()):
+        segments = defaultdict(list)
+        for k, (n, (_, words)) in enumerate(self.items.items()):
             for row in words:
                 self.known[self.pairs(row)] |= np.uint64(1) << np.uint64(k % 64)
-        self.repeats = self._repeats(recall)
-        self.tables = {n: [self._table(words, r) for r in range(self.repeats)] for n, (_, words) in self.items.items()}
+            cuts = [n * i // (self.edits(n) + 1) for i in range(self.edits(n) + 2)]
+            for a, b in zip(cuts, cuts[1:]):
+                same = np.ones(len(words), np.int64)
+                segments[b - a].append(np.stack([grams(words[:, a:b], b - a)[:, 0].view(np.int64), same * k, np.arange(len(words)), same * a]))
+        self.segments = {size: self._table(np.concatenate(x, axis=1)) for size, x in segments.items()}
 
     @staticmethod
     def pairs(words: np.ndarray) -> np.ndarray:
         """Place of each pair of neighbouring words in ``known``, whose bits say which item lengths have it."""
-        return (mix(words[:-1] * np.uint64(3) + words[1:]) % np.uint64(_TABLE)).astype(np.int64)
+        return (mix(words[..., :-1] * np.uint64(3) + words[..., 1:]) % np.uint64(_TABLE)).astype(np.int64)
 
     def edits(self, n: int) -> int:
         return int(self.tolerance * n)
 
     @staticmethod
-    def _table(words: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
-        keys = signatures(words, seed)
-        order = np.argsort(keys, kind="stable")
-        return keys[order], order
-
-    def _repeats(self, recall: float, most: int = 64) -> int:
-        """Repetitions that find copies of the items with as many random edits as allowed.
-
-        Each copy loses words, gains words and has words replaced in turn.
-        """
-        rng, found, tried = np.random.default_rng(7), 0, 0
-        for n, (_, words) in self.items.items():
-            copies = words[:50].copy()
-            for row in copies:
-                for k, at in enumerate(rng.integers(0, n, self.edits(n))):
-                    if k % 3 == 0:
-                        row[at] = rng.integers(1, 2**62)
-                    elif k % 3 == 1:
-                        row[at:-1] = row[at + 1 :].copy()
-                    else:
-                        row[at + 1 :] = row[at:-1].copy()
-            for seed in range(8):
-                found += int((signatures(copies, seed) == signatures(words[:50], seed)).sum())
-                tried += len(copies)
-        rate = (found + 1) / (tried + 2)
-        return min(most, math.ceil(math.log(1 - recall) / math.log(1 - rate))) if rate < 1 else 1
+    def _table(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted hashes, which of their first 20 bits occur, and length number, item and offset of each segment."""
+        segments = segments[:, np.argsort(segments[0].view(np.uint64), kind="stable")]
+        keys, occurs = segments[0].view(np.uint64), np.zeros(1 << 20, bool)
+        occurs[keys >> np.uint64(44)] = True
+        return keys, occurs, segments[1:]
 
     def find(self, texts: list[str]) -> list[tuple[int, int, int, int, int]]:
         """Leaks as (text number, item id, first word, words, edits), the best one of those that overlap."""
@@ -143,62 +112,64 @@ class LeakFinder:
         ends = np.cumsum([len(d) + 1 for d in data])
         text_of = np.searchsorted(ends, starts, side="right")
         last = np.searchsorted(text_of, np.arange(len(texts)), side="right")
-        known = self.known[self.pairs(words)]
-        shared = np.flatnonzero(known)
-        known = known[shared]
-        salts = mix(np.arange(1, max(self.items, default=0) + 1, dtype=np.uint64)) | np.uint64(1)
-        best: dict[tuple[int, int], list[tuple[int, int, int]]] = defaultdict(list)
-        for k, (n, (ids, items)) in enumerate(self.items.items()):
-            at = self._dense(shared[known >> np.uint64(k % 64) & np.uint64(1) > 0], n)
-            at = at[at + n <= last[text_of[at]]]
-            if not len(at):
-                continue
-            windows = words[at[:, None] + np.arange(n)]
-            _, first, place = np.unique(mix(windows) @ salts[:n], return_index=True, return_inverse=True)
-            windows = windows[first]
-            pairs = self._candidates(n, windows)
-            if not len(pairs):
-                continue
-            far = edit_distances(windows[pairs[:, 0]], items[pairs[:, 1]])
-            near = far <= self.edits(n)
-            for (w, i), d in zip(pairs[near].tolist(), far[near].tolist()):
-                for start in at[place == w].tolist():
-                    best[int(text_of[start]), int(ids[i])].append((d, start, n))
         opening = np.concatenate([[0], last])
-        return [(t, i, a - int(opening[t]), n, d) for (t, i), found in best.items() for d, a, n in self._apart(found)]
-
-    def _dense(self, shared: np.ndarray, n: int) -> np.ndarray:
-        """Starts of stretches of ``n`` words with enough ``shared`` pairs to be within the distance.
-
-        An edit breaks at most two of the n - 1 pairs of an item.
+        best: dict[tuple[int, int], list[tuple[int, int, int]]] = defaultdict(list)
+        lengths = list(self.items)
+        for kinds, rows, places, owners in self._places(words, text_of, last):
+            for k in np.unique(kinds).tolist():
+                mine = np.flatnonzero(kinds == k)
+                step = max(1, _CELLS // lengths[k])
+                for i in range(0, len(mine), step):
+                    part = mine[i : i + step]
+                    low, high = opening[owners[part]], last[owners[part]]
+                    for which, *leak in zip(*self._compare(k, lengths[k], rows[part], places[part], low, high, words)):
+                        text = int(owners[part[which]])
+                        best[text, int(self.items[lengths[k]][0][rows[part[which]]])].append(tuple(map(int, leak)))
+        return [(t, i, a - int(opening[t]), n, d) for (t, i), found in best.items() for a, n, d in self._apart(found)]
+
+    def _places(self, words: np.ndarray, text_of: np.ndarray, last: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Where an item may begin, as its segments say: length number, item, place and text."""
+        for size, (keys, occurs, segments) in self.segments.items():
+            mine = grams(words, size)
+            at = np.flatnonzero(occurs[mine >> np.uint64(44)])
+            at = at[at + size <= last[text_of[at]]]
+            low, high = np.searchsorted(keys, mine[at]), np.searchsorted(keys, mine[at], side="right")
+            at, low, counts = at[high > low], low[high > low], (high - low)[high > low]
+            parts = np.cumsum(counts) // _PLACES
+            for part in np.unique(parts):
+                a, b = np.searchsorted(parts, [part, part + 1])
+                n = counts[a:b]
+                which = np.repeat(low[a:b] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                kinds, rows, offsets = segments[:, which]
+                found = np.repeat(at[a:b], n)
+                yield tuple(np.unique(np.stack([kinds, rows, found - offsets, text_of[found]]), axis=1))
+
+    def _compare(self, k: int, n: int, rows: np.ndarray, places: np.ndarray, low: np.ndarray, high: np.ndarray, words: np.ndarray):
+        """Of the places those within the distance: number, edits, first word and number of words.
+
+        An edit moves the ends of a stretch by one word at most, and breaks at
+        most two of the n - 1 pairs of an item.
         """
-        need = max(1, n - 1 - 2 * self.edits(n))
-        if len(shared) < need:
-            return np.empty(0, np.int64)
-        first, final = shared[: len(shared) - need + 1], shared[need - 1 :]
-        low = np.maximum(final - (n - 2), 0)
-        width = np.maximum(first - low + 1, 0)
-        steps = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)
-        return np.unique(np.repeat(low, width) + steps)
-
-    def _candidates(self, n: int, windows: np.ndarray) -> np.ndarray:
-        """Distinct pairs (window, item) that share a signature in some repetition."""
-        pairs = [np.empty((0, 2), np.int64)]
-        for seed, (keys, order) in enumerate(self.tables[n]):
-            mine = signatures(windows, seed)
-            low, high = np.searchsorted(keys, mine), np.searchsorted(keys, mine, side="right")
-            for step in range(int((high - low).max())):
-                w = np.flatnonzero(low + step < high)
-                pairs.append(np.stack([w, order[low[w] + step]], axis=1))
-        return np.unique(np.concatenate(pairs), axis=0)
+        edits = self.edits(n)
+        at = (places - edits)[:, None] + np.arange(n + 2 * edits)
+        inside = (at >= low[:, None]) & (at < high[:, None])
+        texts = np.where(inside, words[np.clip(at, 0, len(words) - 1)], np.uint64(0))
+        shared = (self.known[self.pairs(texts)] >> np.uint64(k % 64) & np.uint64(1)).sum(axis=1)
+        dense = np.flatnonzero(shared >= np.uint64(max(0, n - 1 - 2 * edits)))
+        far, start, end = closest(self.items[n][1][rows[dense]], texts[dense])
+        near = far <= edits
+        dense, first = dense[near], places[dense[near]] - edits
+        start, end = np.maximum(first + start[near], low[dense]), np.minimum(first + end[near], high[dense])
+        return dense, far[near], start, end - start
 
     @staticmethod
     def _apart(found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-        """The closest stretches, without those that overlap a closer one."""
+        """The closest stretches as (first word, words, edits), without those that overlap a closer one."""
         kept: list[tuple[int, int, int]] = []
-        for d, a, n in sorted(found):
-            if all(a + n <= b or b + m <= a for _, b, m in kept):
-                kept.append((d, a, n))
+        for d, a, n in sorted(set(found)):
+            i = bisect(kept, (a,))
+            if (i == len(kept) or a + n <= kept[i][0]) and (i == 0 or kept[i - 1][0] + kept[i - 1][1] <= a):
+                kept.insert(i, (a, n, d))
         return kept
 
 

@@ -149,6 +149,20 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontaminate.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def leaking_pairs(items: list[str], texts: list[str]) -> set[tuple[int, int]]:
+    finder = decontaminate.LeakFinder([(i, decontaminate.item_words(x)) for i, x in enumerate(items)])
+    return {(text, item) for text, item, *_ in finder.find(texts)}
+
+
+def test_shorter_and_longer_copies_are_found():
+    item = [f"word{i}" for i in range(40)]
+    copies = [item[:20] + item[21:], item[:16] + item[24:], item[:20] + ["new"] * 8 + item[20:], item[8:], item[:32]]
+    around = [" ".join(["before"] * 50), " ".join(["after"] * 50)]
+    texts = [t for x in copies for t in (" ".join(x), " ".join([around[0], *x, around[1]]))]
+    assert leaking_pairs([" ".join(item)], texts) == {(i, 0) for i in range(len(texts))}
+    assert leaking_pairs([" ".join(item)], [" ".join(item[9:]), " ".join(item[:15] + item[24:])]) == set()
+
+
 def test_plans_are_gapless_and_near_the_bound():
     rng = np.random.default_rng(0)
     for _ in range(60):
