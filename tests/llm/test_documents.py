@@ -163,6 +163,21 @@ def test_shorter_and_longer_copies_are_found():
     assert leaking_pairs([" ".join(item)], [" ".join(item[9:]), " ".join(item[:15] + item[24:])]) == set()
 
 
+def test_no_copy_within_the_distance_is_lost():
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    items = [[word() for _ in range(n)] for n in range(10, 90)]
+    texts = []
+    for item in items:
+        for near in (len(item), len(item) // 2):  # edits anywhere, edits near the start
+            copy = item.copy()
+            for k in range(len(item) // 5):
+                at = rng.randrange(near - k)
+                copy[at : at + (k % 3 < 2)] = [word()] * (k % 3 != 1)
+            texts.append(" ".join([word() for _ in range(30)] + copy + [word() for _ in range(30)]))
+    assert leaking_pairs([" ".join(x) for x in items], texts) == {(i, i // 2) for i in range(len(texts))}
+
+
 def test_plans_are_gapless_and_near_the_bound():
     rng = np.random.default_rng(0)
     for _ in range(60):
