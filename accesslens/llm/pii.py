@@ -141,18 +141,38 @@ def calendar_date(found: str, key: bytes) -> str | None:
 #: Kind, pattern and replacement, which gives null where the value is not valid.
 KINDS: list[tuple[str, str, Callable[[str, bytes], str | None]]] = [
     ("email", r"(?<![\w.%+-])[\w.%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", email),
-    ("iban", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", iban),
+    ("iban", r"\b[A-Z]{2}\d{2}[A-Z0-9]*(?: [A-Z0-9]+)*\b", iban),
     ("ipv4", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", ipv4),
     ("date", r"(?<![\d.-])(?:\d{4}([-/.])\d{2}\1\d{2}|\d{2}([-/.])\d{2}\2\d{4})(?![-.]?\d)", calendar_date),
-    ("card", r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![ -]?\d)", card),
+    ("card", r"(?<![\d-])\d(?:[ -]?\d){12,}", card),
     ("phone", r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{9,15}(?!\d)", phone),
 ]
 
+#: Forms of a value between other groups of digits or capitals.  Cards need a
+#: usual grouping there: in a table of numbers, one stretch in ten passes the check.
+AMONG_GROUPS = {
+    "iban": re.compile(r"[A-Z]{2}\d{2}[A-Z0-9 ]+"),
+    "card": re.compile(r"\d{13,19}|(?:\d{4}[ -]){3,4}\d{1,4}|\d{4}[ -]\d{6}[ -]\d{4,5}"),
+}
+LONGEST = 34 + 33
+
 A_DIGIT = re.compile(r"\d")
 
 PATTERNS = [(kind, re.compile(pattern), new) for kind, pattern, new in KINDS]
 
 
+def readings(kind: str, found: re.Match) -> Iterator[tuple[int, int]]:
+    """Where the value may be: all that was found, or some of its groups, from the left and the longest first."""
+    yield found.span()
+    if kind in AMONG_GROUPS:
+        text, form = found.string, AMONG_GROUPS[kind]
+        groups = [m.span() for m in re.compile("[^ -]+").finditer(text, *found.span())]
+        for i, (start, _) in enumerate(groups):
+            if form.match(text, start, found.end()):
+                ends = [end for _, end in groups[i : i + LONGEST] if end - start <= LONGEST]
+                yield from ((start, end) for end in reversed(ends) if form.fullmatch(text, start, end))
+
+
 def pseudonymise(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     """``text`` with all personal data replaced, and how many values of each kind there were.
 
@@ -163,13 +183,13 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, dict[str, int]]:
         if not (("@" in text) if kind == "email" else A_DIGIT.search(text)):
             continue
         for found in pattern.finditer(text):
-            start, end = found.span()
-            if any(start < b and a < end for a, b, _ in spans):
-                continue
-            value = new(found[0], key)
-            if value is not None:
-                spans.append((start, end, value))
-                counts[kind] += 1
+            for start, end in readings(kind, found):
+                if any(start < b and a < end for a, b, _ in spans):
+                    continue
+                value = new(text[start:end], key)
+                if value is not None:
+                    spans.append((start, end, value))
+                    counts[kind] += 1
     parts, at = [], 0
     for start, end, value in sorted(spans):
         parts += [text[at:start], value]

@@ -269,6 +269,18 @@ def test_pseudonyms_keep_format_and_links():
     assert pii.pseudonymise("nothing here, 12 apples", b"key")[0] == "nothing here, 12 apples"
 
 
+@pytest.mark.parametrize("value", ["4111111111111111", "4111 1111 1111 1111", "3782 822463 10005", "BE68 5390 0754 7034", "BE68539007547034"])
+@pytest.mark.parametrize("around", ["{} 12/25", "{} 12-25-2027", "{} 4845168114407329", "7 {} 123", "{} EUR", "AB12 {} 2027 OR", "{0} {0}"])
+def test_values_beside_other_groups_are_replaced(value, around):
+    new, counts = pii.pseudonymise(around.format(value), b"key")
+    assert value not in new and counts["card"] + counts["iban"] >= 1
+    assert len(new) == len(around.format(value))
+
+
+def test_tables_of_numbers_hold_no_cards():
+    assert pii.pseudonymise(" ".join(map(str, range(1000))), b"key")[1]["card"] == 0
+
+
 def test_secrets_beyond_the_patterns(spark):
     rng = random.Random(3)
     code = lambda: "".join(rng.choices("0123456789abcdefABCDEFxyz", k=32)) + "7"
