@@ -3,7 +3,8 @@
 Gives exactly the ids of the ``tokenizers`` library for a vocabulary whose words
 end in ``</w>``, several times faster: words are cut by character class over
 whole batches, each distinct word is merged once, and the ids are gathered from
-there.  Texts with characters outside Latin-1 go through the library itself.
+there.  Texts with characters outside Latin-1, or with the name of a token that
+the file adds to its vocabulary, go through the library itself.
 """
 
 from __future__ import annotations
@@ -47,7 +48,9 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.library = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            content = json.load(file)
+        vocabulary = content["model"]["vocab"]
+        self.added = [token["content"].lower() for token in content.get("added_tokens") or []]
         letters, ranks = _byte_letters(), {}
         for token, number in vocabulary.items():
             word = token.removesuffix("</w>") or token
@@ -60,7 +63,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, without special tokens."""
-        usual = [i for i, text in enumerate(texts) if not UNUSUAL.search(text)]
+        usual = [i for i, text in enumerate(texts) if not UNUSUAL.search(text) and not self._names_added(text)]
         out: list[np.ndarray] = [np.empty(0, np.uint32)] * len(texts)
         for i, ids in zip(usual, self._latin([texts[i] for i in usual])):
             out[i] = ids
@@ -69,6 +72,10 @@ class WordTokenizer:
             out[i] = np.array(found.ids, np.uint32)
         return out
 
+    def _names_added(self, text: str) -> bool:
+        lower = text.lower()
+        return any(token in lower for token in self.added)
+
     def _latin(self, texts: list[str]) -> list[np.ndarray]:
         data = "\n".join(texts).lower().encode("latin-1")
         raw = np.frombuffer(data, np.uint8)

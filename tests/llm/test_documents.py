@@ -217,6 +217,16 @@ def test_packed_ids_match_the_tokenizer(docs, texts):
         assert start == (at + n if a == b else 0)
 
 
+def test_added_tokens_keep_their_ids():
+    from accesslens.llm.tokens import tokenizer
+
+    encoder = tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["plain", "ends with <|endoftext|> and more", "<|startoftext|>x<|ENDOFTEXT|>", "<|endoftext|> 日本", "a <| b |>"]
+    expected = [encoder.library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in encoder.encode(texts)] == expected
+    assert 49407 in expected[1]
+
+
 def test_repeated_passages(docs, texts):
     got, seen = by_id(repeats.without_repeats(docs)), set()
     for i, text in enumerate(texts):
