@@ -2,7 +2,8 @@
 
 A document leaks a benchmark item if some stretch of it turns into the item by
 editing at most a fifth of the item's words.  Words are lower-case runs of
-letters and digits, so punctuation and line breaks don't hide a leak.
+letters and digits, so punctuation and line breaks don't hide a leak; in scripts
+without spaces each character is a word.
 
 1. An item that allows e edits is cut into e + 1 segments.  An edit changes one
    segment at most, so every leak holds one of them word for word; segments
@@ -14,7 +15,7 @@ letters and digits, so punctuation and line breaks don't hide a leak.
 
 The benchmark goes to the executors in blocks of bounded size, one pass over
 the documents per block; documents are never shuffled.  Null and empty texts
-leak nothing, items below ``MIN_WORDS`` words identify nothing.
+leak nothing; items below five words must occur word for word.
 """
 
 from __future__ import annotations
@@ -33,7 +34,6 @@ from accesslens.llm.wordhash import chunks, mix, word_hashes
 
 #: Share of an item's words that may be edited.
 TOLERANCE = 0.2
-MIN_WORDS = 5
 #: Characters of benchmark text sent to the executors at once.
 BLOCK_CHARS = 4_000_000
 
@@ -43,7 +43,7 @@ _PLACES, _CELLS = 1 << 20, 1 << 15
 
 
 def item_words(text: str | None) -> np.ndarray:
-    return word_hashes((text or "").lower().encode("utf-8", "surrogatepass"))[1]
+    return word_hashes((text or "").lower())[1]
 
 
 def grams(words: np.ndarray, size: int) -> np.ndarray:
@@ -95,7 +95,7 @@ class LeakFinder:
         return (mix(words[..., :-1] * np.uint64(3) + words[..., 1:]) % np.uint64(_TABLE)).astype(np.int64)
 
     def edits(self, n: int) -> int:
-        return int(self.tolerance * n)
+        return int(self.tolerance * n) if n >= 5 else 0
 
     @staticmethod
     def _table(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,9 +107,9 @@ class LeakFinder:
 
     def find(self, texts: list[str]) -> list[tuple[int, int, int, int, int]]:
         """Leaks as (text number, item id, first word, words, edits), the best one of those that overlap."""
-        data = [t.lower().encode("utf-8", "surrogatepass") for t in texts]
-        starts, words = word_hashes(b"\n".join(data))
-        ends = np.cumsum([len(d) + 1 for d in data])
+        texts = [t.lower() for t in texts]
+        starts, words = word_hashes("\n".join(texts))
+        ends = np.cumsum([len(t) + 1 for t in texts])
         text_of = np.searchsorted(ends, starts, side="right")
         last = np.searchsorted(text_of, np.arange(len(texts)), side="right")
         opening = np.concatenate([[0], last])
@@ -178,7 +178,7 @@ def benchmark_blocks(benchmark: DataFrame, item_id: str, text: str, chars: int)
     block, size = [], 0
     for row in benchmark.select(item_id, text).toLocalIterator():
         words = item_words(row[1])
-        if row[0] is not None and len(words) >= MIN_WORDS:
+        if row[0] is not None and len(words):
             block.append((row[0], words))
             size += len(row[1])
         if size >= chars:

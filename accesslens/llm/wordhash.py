@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from functools import cache
 
 import numpy as np
@@ -29,17 +31,44 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-#: True for bytes of words: ASCII letters and digits, and all of a non-ASCII character.
-IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+GAP, IN_WORD, ALONE = range(3)
+
+#: Scripts written without spaces: Thai and Lao, Burmese, Khmer, Tai, Javanese, Chinese and Japanese.
+SPACELESS = [
+    (0x0E00, 0x0EFF),
+    (0x1000, 0x109F),
+    (0x1780, 0x17FF),
+    (0x1950, 0x19DF),
+    (0x1A20, 0x1AAF),
+    (0x3005, 0x3007),
+    (0x3040, 0x30FF),
+    (0x31F0, 0x31FF),
+    (0x3400, 0x9FFF),
+    (0xA980, 0xA9FF),
+    (0xAA60, 0xAA7F),
+    (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F),
+    (0x1B000, 0x1B16F),
+    (0x20000, 0x3FFFF),
+]
 
 
-def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Start (byte offset) and hash of every word of the UTF-8 text ``data``."""
-    raw = np.frombuffer(data, np.uint8)
-    inside = np.zeros(len(raw) + 2, bool)
-    inside[1:-1] = IN_WORD[raw]
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, stops = edges[::2], edges[1::2]
+@cache
+def kinds() -> np.ndarray:
+    """Of every character, whether it is a gap, part of a word, or a word of its own."""
+    kind = np.array([unicodedata.category(chr(c))[0] in "LMN" for c in range(sys.maxunicode + 1)], np.uint8)
+    for first, last in SPACELESS:
+        kind[first : last + 1] *= ALONE
+    return kind
+
+
+def word_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every word: a run of letters and digits, or one character of a script without spaces."""
+    raw = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    kind = np.zeros(len(raw) + 2, np.uint8)
+    kind[1:-1] = kinds()[raw]
+    edge = (kind[1:] != kind[:-1]) | (kind[1:] == ALONE)
+    starts, stops = np.flatnonzero(edge & (kind[1:] != GAP)), np.flatnonzero(edge & (kind[:-1] != GAP))
     if not len(starts):
         return starts, np.empty(0, np.uint64)
     sums = np.zeros(len(raw) + 1, np.uint64)

@@ -178,6 +178,14 @@ def test_no_copy_within_the_distance_is_lost():
     assert leaking_pairs([" ".join(x) for x in items], texts) == {(i, i // 2) for i in range(len(texts))}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = ["What is 12*7?", "日本の首都はどこですか。東京です", "Où est la gare — à Lyon"]
+    texts = ["So: what is 12 * 7? It's", "question「日本の首都はどこでしょうか。東京です」", "où est la gare—à lyon", "what is 12 or 7", "日本の東京"]
+    table = lambda rows, name: spark.createDataFrame(list(enumerate(rows)), f"{name} long, text string")
+    found = decontaminate.leaks(table(texts, "doc_id"), table(items, "item_id")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_plans_are_gapless_and_near_the_bound():
     rng = np.random.default_rng(0)
     for _ in range(60):
