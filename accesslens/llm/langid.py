@@ -124,25 +124,33 @@ def calibrate(model: Model, scores: np.ndarray, target: np.ndarray) -> None:
 
 
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = PER_LANGUAGE) -> Model | None:
-    """Fit on about ``per_language`` documents of each language, chosen by the hash of their text.
+    """Fit on about ``per_language`` different texts of each language, chosen by their hash.
 
     Their subword counts, not their texts, reach the driver.  Null without a labelled document.
     """
-    docs = docs.where(docs[lang].isNotNull() & docs[text].rlike(r"\p{L}")).select(docs[lang].alias("lang"), docs[text].alias("text"))
-    counts = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
+    docs = docs.where(docs[lang].isNotNull() & docs[text].rlike(r"\p{L}")).select(
+        docs[lang].alias("lang"), docs[text].alias("text"), F.xxhash64(docs[text]).alias("hash")
+    )
+    counts = {r["lang"]: r["n"] for r in docs.groupBy("lang").agg(F.count_distinct("hash").alias("n")).collect()}
     if not counts:
         return None
     parts = 1 << 30
     shares = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, int(min(1, per_language / n) * parts))])
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(parts)) < shares[F.col("lang")])
+    chosen = docs.where(F.pmod("hash", F.lit(parts)) < shares[F.col("lang")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[str, int]] = set()
         for batch in batches:
+            keys = list(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()))
+            first = {key: i for i, key in reversed(list(enumerate(keys))) if key not in seen}
+            seen.update(first)
+            batch = batch.take(pa.array(sorted(first.values()), pa.int64()))
             bags = [bag(t) for t in batch.column(1).to_pylist()]
             columns = [pa.array([b.tobytes() for b, _ in bags], pa.binary()), pa.array([s.tobytes() for _, s in bags], pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["lang", "buckets", "shares"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, batch.column(2)], ["lang", "buckets", "shares", "hash"])
 
-    rows = sorted(chosen.mapInArrow(run, "lang string, buckets binary, shares binary").collect())
+    bags = chosen.mapInArrow(run, "lang string, buckets binary, shares binary, hash long")
+    rows = sorted(bags.dropDuplicates(["lang", "hash"]).drop("hash").collect())
     if not rows:
         return None
     return fit([(np.frombuffer(r[1], np.int32), np.frombuffer(r[2], np.float32)) for r in rows], [r[0] for r in rows])

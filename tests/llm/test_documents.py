@@ -275,6 +275,13 @@ def test_languages_are_learned_and_odd_texts_unknown(spark):
     assert by_id(langid.predict(docs, langid.train(docs.limit(0))))[0] == ("und", 0.0, False)
 
 
+def test_copies_take_no_place_in_the_training_sample(spark, monkeypatch):
+    rows = [("page that was copied", "aa")] * 2000 + [(f"other text {i}", lang) for i in range(40) for lang in ("aa", "bb")]
+    monkeypatch.setattr(langid, "fit", lambda bags, labels: Counter(labels))
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(3)
+    assert langid.train(docs, per_language=50) == {"aa": 41, "bb": 40}
+
+
 def test_pseudonyms_keep_format_and_links():
     assert sorted(pii.permute(i, 37, b"k", "x") for i in range(37)) == list(range(37))
     text = "Mail joe.88@mail1.example.com, card 4111 1111 1111 1111 (not 4111111111111112), born 1999-02-28, +1 (136) 555-7479"
