@@ -75,14 +75,18 @@ def parse(data: bytes) -> tuple[dict[str, str], bytes]:
     return fields, rest[: int(fields["Content-Length"])]
 
 
-def build_dictionary(pages: DataFrame, html: str) -> bytes:
-    """A dictionary from the first pages, or none where they are too few to learn from."""
-    samples, size = [], 0
-    for row in pages.where(F.length(html) > 0).select(html).take(SAMPLE_RECORDS):
-        samples.append(record(len(samples), "", row[0].encode("utf-8", "surrogatepass"), "", None))
-        size += len(samples[-1])
-        if size > SAMPLE_BYTES:
-            break
+def sample_payloads(pages: DataFrame, page_id: str, html: str) -> list[bytes]:
+    """Beginnings of pages from the whole table, those whose ids have the smallest hashes."""
+    start = F.substring(pages[html].cast("binary"), 1, SAMPLE_BYTES // SAMPLE_RECORDS)
+    pages = pages.where(F.length(html) > 0).select(F.xxhash64(page_id).alias("hash"), start.alias("start"))
+    chosen = pages.select("hash").orderBy("hash").limit(SAMPLE_RECORDS).collect()
+    return [bytes(row["start"]) for row in pages.where(F.col("hash") <= chosen[-1]["hash"]).take(SAMPLE_RECORDS)] if chosen else []
+
+
+def build_dictionary(pages: DataFrame, page_id: str, html: str) -> bytes:
+    """A dictionary from a sample of the pages, or none where they are too few to learn from."""
+    samples = [record(i, "", payload, "", None) for i, payload in enumerate(sample_payloads(pages, page_id, html))]
+    size = sum(map(len, samples))
     try:
         return zstandard.train_dictionary(min(DICTIONARY_BYTES, size // 10), samples).as_bytes() if len(samples) > 7 else b""
     except zstandard.ZstdError:  # too little in common
@@ -106,7 +110,7 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
 
     Null pages have an empty payload.
     """
-    dictionary = build_dictionary(pages, html)
+    dictionary = build_dictionary(pages, page_id, html)
     fs.FileSystem.from_uri(folder)[0].create_dir(fs.FileSystem.from_uri(folder)[1], recursive=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

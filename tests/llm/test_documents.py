@@ -261,6 +261,16 @@ def test_archives_give_every_page_back(spark):
         assert got[i] == (len(data), sha1, *kind)
 
 
+def test_archive_samples_come_from_the_whole_table(spark, monkeypatch):
+    monkeypatch.setattr(warc, "SAMPLE_BYTES", 400 * 50)
+    source = "CASE WHEN id < 1000 THEN 'first' ELSE 'later' END"
+    pages = spark.range(0, 4000, 1, 4).selectExpr("id AS page_id", f"repeat(concat({source}, ' source ', id, ' '), 20) AS html")
+    samples = warc.sample_payloads(pages, "page_id", "html")
+    assert len(samples) == 400 and {len(s) for s in samples} == {50}
+    assert 200 < sum(s.startswith(b"later") for s in samples) < 400
+    assert warc.sample_payloads(pages.limit(0), "page_id", "html") == []
+
+
 def test_languages_are_learned_and_odd_texts_unknown(spark):
     rng = random.Random(1)
     alphabets = {"aa": "abcdeo", "bb": "xyzkuo"}
