@@ -338,3 +338,25 @@ def test_empty_tables(empty):
     assert repeats.without_repeats(empty).count() == 0
     assert pii.without_personal_data(empty, b"k").count() == 0
     assert secret_scan.scan(empty, secret_scan.train(empty)).count() == 0
+
+
+def test_runs_of_line_hashes_are_joined_as_they_lie(spark, docs):
+    lines = line_dedup.keyed_lines(docs, "doc_id", "text")
+    runs = line_dedup.LineRuns(spark)
+    try:
+        for part in range(2):
+            runs.add(lines.where(f"doc % 2 = {part}"))
+        with line_dedup.file_order(spark):
+            plan = runs.matched(lines)._jdf.queryExecution().executedPlan().toString()
+        files = [len(spark.table(name).inputFiles()) for _, name in runs.runs]
+    finally:
+        runs.close()
+    assert plan.count("SortMergeJoin") == 2 and plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
+    assert max(files) <= runs.buckets
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("line_run")]
+
+
+def test_lines_of_documents_with_text_ids(spark):
+    rows = [("b", "one shared line\nown line of b"), ("a", "ONE shared line"), ("c", "one shared line\nx"), (None, "one shared line")]
+    done = line_dedup.without_lines(spark.createDataFrame(rows, "doc_id string, text string"), batches=3)
+    assert {r["doc_id"]: r["lines"]["text"] for r in done.collect()} == {"a": "ONE shared line", "b": "own line of b", "c": "x", None: "one shared line"}
