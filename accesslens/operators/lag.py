@@ -48,9 +48,14 @@ def ingest_lag(df: DataFrame, limit_ms: float = 2000.0, size: str = "1 minute")
     )
 
 
-def late_arrivals(df: DataFrame, delay_seconds: int = 5, size_seconds: int = 60, bucket_seconds: int = 60) -> DataFrame:
+def late_arrivals(
+    df: DataFrame, delay_seconds: int = 5, size_seconds: int = 60, bucket_seconds: int = 60, with_own: bool = False
+) -> DataFrame:
     """Rows a windowed stream with this watermark delay drops as too late.
 
+    ``with_own`` also lets rows of the same ingest instant move the watermark,
+    which gives the rows that a stream *may* drop, however it is cut into batches.
+
     All rows ingested at the same instant see the same watermark: the
     greatest event time ingested strictly earlier, minus the delay.  So the
     running maximum is computed over distinct ingest instants, never over raw
@@ -85,7 +90,7 @@ def late_arrivals(df: DataFrame, delay_seconds: int = 5, size_seconds: int = 60,
     before_bucket = within.join(before_day, within["_day"] == before_day["_d"], "left").select(
         F.col("_bucket").alias("_b"), F.greatest("_before_in_day", "_before_day").alias("_prior")
     )
-    inside = Window.partitionBy("_bucket").orderBy("log_timestamp").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("_bucket").orderBy("log_timestamp").rowsBetween(Window.unboundedPreceding, 0 if with_own else -1)
     seen = instants.withColumn("_inside", F.max("_instant_max").over(inside))
     marks = seen.join(before_bucket, seen["_bucket"] == before_bucket["_b"], "left").select(
         F.col("log_timestamp").alias("_ingest"),

@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 SERIES = ["job", "instance", "name"]
 
 
+def latest_samples(samples: DataFrame, step: str = "1 minute", further: list[str] | None = None) -> DataFrame:
+    """Latest sample of each series per step, in batch or on a stream; ``further`` columns also part series."""
+    keys = [*(further or []), *SERIES]
+    agg = samples.groupBy(F.window("ts", step).alias("window"), *keys).agg(F.max(F.struct("ts", "value")).alias("last"))
+    names = [*(further or []), F.col("window.start").alias("window_start"), *SERIES]
+    return agg.select(*names, F.col("last.ts").alias("ts"), F.col("last.value").alias("value"))
+
+
 def gauge_series(samples: DataFrame, metric: str = "container_memory_usage_bytes", step: str = "1 minute") -> DataFrame:
     """Latest sample of each series per step (the largest value when several
     share the latest time).  Steps without samples are absent."""
-    rows = samples.where(F.col("metric") == metric)
-    agg = rows.groupBy(F.window("ts", step).start.alias("window_start"), *SERIES).agg(
-        F.max(F.struct("ts", "value")).alias("last")
-    )
-    return agg.select("window_start", *SERIES, F.col("last.ts").alias("ts"), F.col("last.value").alias("value"))
+    return latest_samples(samples.where(F.col("metric") == metric), step)
 
 
 def services_up(samples: DataFrame, step: str = "1 minute") -> DataFrame:
@@ -108,3 +112,9 @@ SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 300000000) AS win
          / ((max(t) - min(t)) / 1e6) * 100 AS rate
 FROM w GROUP BY ws, job, instance, name HAVING count(DISTINCT t) >= 2
 """
+
+GAUGE_PANELS_SQL = """
+SELECT metric, time_bucket(INTERVAL 1 MINUTE, timezone('UTC', ts)) AS window_start, job, instance, name,
+       timezone('UTC', max(ts)) AS ts, arg_max(value, (ts, value)) AS value
+FROM metric_samples WHERE metric IN ('up', 'container_memory_usage_bytes') GROUP BY ALL
+"""

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.operators import history
+from accesslens.operators import history, upkeep
+from accesslens.plans.storage import landed_access_table
 from accesslens.sources.tables import read_table
 
 
@@ -18,7 +19,7 @@ def _access(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def top_ips_history_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """Ten busiest addresses of the last seven days with their active days."""
-    return history.top_ips(_access(spark, warehouse))
+    return history.top_ips(upkeep.read_access_table(spark, landed_access_table(spark, warehouse)))
 
 
 def status_distribution_job(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from accesslens.operators import error_log, incidents, lag, metrics, rollups
+from accesslens.operators import error_log, incidents, lag, metrics, rollups, summaries
 from accesslens.operators.conform import conform_access_log
 from accesslens.plans.workspace import new_location
 from accesslens.sources.tables import read_table
@@ -94,3 +94,10 @@ def server_error_causes_job(spark: SparkSession, warehouse: str) -> DataFrame:
 def restate_daily_rollup_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """Daily figures as first published and as restated after late and repeated deliveries."""
     return rollups.restated_daily_stats(read_table(spark, warehouse, "access_log"))
+
+
+def refresh_weekly_rollup_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Weekly traffic from stored hourly summaries."""
+    path = new_location(spark, "hourly_summaries")
+    summaries.refresh_summaries(read_table(spark, warehouse, "access_log"), path)
+    return summaries.weekly_stats(summaries.stored_summaries(spark, path))

@@ -1,35 +1,53 @@
 """Named table jobs: write the access and error-log tables and read them
 back, pruned scans, inventories, compaction and retention.
 
-Jobs that write take their output folder from
-:func:`accesslens.plans.workspace.new_location`, so every run writes a fresh
-table under the cluster's shared checkpoint folder.
+Tables lie under the cluster's shared checkpoint folder.  Questions about the
+access table share one, which is landed again only when the log has changed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from accesslens.operators import upkeep
 from accesslens.plans.workspace import new_location
 from accesslens.schema import ERROR_LOG
-from accesslens.sources.tables import read_table
+from accesslens.sources.tables import read_table, table_path
 
 AS_OF = "2026-04-30 23:59:59"
 DAY = "2026-04-30"
 
 
-def landed_access_table(spark: SparkSession, warehouse: str) -> str:
-    """Path of a new access table holding all rows that ``access_log`` has now."""
-    path = new_location(spark, "access_table")
-    upkeep.write_access_table(read_table(spark, warehouse, "access_log"), path)
-    return path
+#: Access tables landed by this process: application, source and its state, to path.
+_LANDED: dict[tuple, str] = {}
+
+
+def source_state(spark: SparkSession, path: str) -> tuple:
+    """Changes whenever a file at ``path`` is added, removed or replaced; reads no contents."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    each = F.xxhash64("path", "length", "modificationTime")
+    return tuple(files.agg(F.count("*"), F.sum("length"), F.bit_xor(each)).first())
+
+
+def landed_access_table(spark: SparkSession, warehouse: str, fresh: bool = False) -> str:
+    """Path of an access table holding all rows that ``access_log`` has now.
+
+    The log is landed once and again when its files have changed, or if ``fresh``.
+    """
+    source = table_path(warehouse, "access_log")
+    state = (spark.sparkContext.applicationId, source, *source_state(spark, source))
+    if fresh or state not in _LANDED:
+        path = new_location(spark, "access_table")
+        upkeep.write_access_table(read_table(spark, warehouse, "access_log"), path)
+        _LANDED[state] = path
+    return _LANDED[state]
 
 
 def write_access_table_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """All access rows written as a fresh access table and read back."""
-    path = landed_access_table(spark, warehouse)
+    path = landed_access_table(spark, warehouse, fresh=True)
     table = upkeep.read_access_table(spark, path)
     return table.select(*[f.name for f in upkeep.ACCESS_TABLE.fields])
 

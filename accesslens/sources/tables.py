@@ -23,6 +23,7 @@ def read_table(
     name: str,
     streaming: bool = False,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read one log table with its declared schema.
 
@@ -36,6 +37,8 @@ def read_table(
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        if max_bytes_per_trigger:
+            reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
         if is_directory(spark, path):
             return reader.parquet(path)
         # A single-file table: watch its folder, restricted to that file name.
