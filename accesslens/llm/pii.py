@@ -14,6 +14,7 @@ personal data is returned unchanged.  Keep the key secret and out of the data.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from datetime import date
 from hashlib import blake2b
@@ -41,11 +42,16 @@ def permute(value: int, size: int, key: bytes, kind: str) -> int:
     half = max(1, (max(1, size - 1).bit_length() + 1) // 2)
     mask = (1 << half) - 1
 
+    def noise(data: bytes) -> int:
+        """As many keyed bits as half a value has."""
+        blocks = [blake2b(data + (b":%d" % k if k else b""), key=key, digest_size=64).digest() for k in range((half + 511) // 512)]
+        return int.from_bytes(b"".join(blocks)) & mask
+
     def step(number: int) -> int:
         left, right = number >> half, number & mask
         for i in range(ROUNDS):
             data = b"%d:%s:%d:%d" % (i, kind.encode(), size, right)
-            left, right = right, left ^ (int.from_bytes(blake2b(data, key=key, digest_size=64).digest()) & mask)
+            left, right = right, left ^ noise(data)
         return left << half | right
 
     value = step(value)
@@ -178,20 +184,22 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, dict[str, int]]:
 
     Where two kinds fit, the first in ``KINDS`` decides; no text is replaced twice.
     """
-    counts, spans = dict.fromkeys((kind for kind, *_ in KINDS), 0), []
+    counts = dict.fromkeys((kind for kind, *_ in KINDS), 0)
+    spans: list[tuple[int, int, str]] = []  # in order, none overlapping
     for kind, pattern, new in PATTERNS:
         if not (("@" in text) if kind == "email" else A_DIGIT.search(text)):
             continue
         for found in pattern.finditer(text):
             for start, end in readings(kind, found):
-                if any(start < b and a < end for a, b, _ in spans):
+                at = bisect_left(spans, (start,))
+                if at < len(spans) and spans[at][0] < end or at and spans[at - 1][1] > start:
                     continue
                 value = new(text[start:end], key)
                 if value is not None:
-                    spans.append((start, end, value))
+                    spans.insert(at, (start, end, value))
                     counts[kind] += 1
     parts, at = [], 0
-    for start, end, value in sorted(spans):
+    for start, end, value in spans:
         parts += [text[at:start], value]
         at = end
     return "".join(parts) + text[at:], counts

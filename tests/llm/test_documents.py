@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -360,3 +361,19 @@ def test_lines_of_documents_with_text_ids(spark):
     rows = [("b", "one shared line\nown line of b"), ("a", "ONE shared line"), ("c", "one shared line\nx"), (None, "one shared line")]
     done = line_dedup.without_lines(spark.createDataFrame(rows, "doc_id string, text string"), batches=3)
     assert {r["doc_id"]: r["lines"]["text"] for r in done.collect()} == {"a": "ONE shared line", "b": "own line of b", "c": "x", None: "one shared line"}
+
+
+def test_no_part_of_a_long_address_stays():
+    # Addresses made up for the test.
+    for n in (60, 230, 600, 3000):
+        name = ("abcdefghij" * n)[:n]
+        new, counts = pii.pseudonymise(f"write to {name}@example.org", b"key")
+        same = sum(a == b for a, b in zip(name, new.removeprefix("write to ")))
+        assert counts["email"] == 1 and same < n / 8 + 8 and name[:5] != new[9:14]
+
+
+def test_many_values_in_one_text():
+    text = " ".join(f"user{i}@example.org" for i in range(30_000))
+    start = time.perf_counter()
+    assert pii.pseudonymise(text, b"key")[1]["email"] == 30_000
+    assert time.perf_counter() - start < 30
