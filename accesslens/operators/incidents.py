@@ -15,26 +15,34 @@ from accesslens.operators.oracle_sql import with_logs
 CAUSE_LEVELS = ["error", "crit", "alert", "emerg"]
 
 
+#: Per kind of alert, the columns that hold its subject and its level.
+ALERTS = {
+    "error_rate": ("rule", "error_rate"),
+    "spike": ("client_ip", "request_count"),
+    "bot": ("client_ip", "total_requests"),
+    "brute_force": ("client_ip", "failed_attempts"),
+}
+
+
+def joined_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Alerts by kind in one layout: ``kind``, ``subject``, ``window_start``, ``window_end``, ``level``."""
+    parts = []
+    for kind, feed in feeds.items():
+        subject, level = (F.col(name) for name in ALERTS[kind])
+        names = [F.lit(kind).alias("kind"), subject.alias("subject"), "window_start", "window_end"]
+        parts.append(feed.select(*names, level.cast("double").alias("level")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def alert_feed(logs: DataFrame) -> DataFrame:
-    """All firing alerts in one layout: ``kind``, ``subject``, ``window_start``, ``window_end``, ``level``."""
-    feeds = [
-        ("error_rate", windows.error_rate_alerts(logs).where("firing"), "rule", "error_rate"),
-        ("spike", alerts.spike_alerts(windows.traffic_spikes(logs)), "client_ip", "request_count"),
-        ("bot", alerts.bot_alerts(windows.bot_detection(logs)), "client_ip", "total_requests"),
-        ("brute_force", windows.brute_force_alerts(logs), "client_ip", "failed_attempts"),
-    ]
-    return reduce(
-        DataFrame.unionByName,
-        [
-            feed.select(
-                F.lit(kind).alias("kind"),
-                F.col(subject).alias("subject"),
-                "window_start",
-                "window_end",
-                F.col(level).cast("double").alias("level"),
-            )
-            for kind, feed, subject, level in feeds
-        ],
+    """All firing alerts of a batch of access rows."""
+    return joined_feeds(
+        {
+            "error_rate": windows.error_rate_alerts(logs).where("firing"),
+            "spike": alerts.spike_alerts(windows.traffic_spikes(logs)),
+            "bot": alerts.bot_alerts(windows.bot_detection(logs)),
+            "brute_force": windows.brute_force_alerts(logs),
+        }
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from accesslens.operators.alerts import spike_alerts
+from accesslens.operators.incidents import incidents, joined_feeds
 from accesslens.plans.workspace import new_location
 from accesslens.streaming.runner import access_stream, report_stream, start_reports
 from accesslens.streaming.spikes import OUTPUT_SCHEMA, classify_spike_stream
@@ -25,6 +26,11 @@ DEFAULT_REPORTS = ["traffic_overview", "error_bursts", "latency_percentiles", "g
 COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, client_ip string, request_count bigint"
 
 
+#: Live reports that feed incidents, and the sink in which each kind of alert arrives.
+INCIDENT_REPORTS = ["error_rate_alerts", "bot_alerts", "brute_force_alerts", "spike_counts"]
+ALERT_SINKS = {"error_rate": "error_rate_alerts", "bot": "bot_alerts", "brute_force": "brute_force_alerts", "spike": "spike_alerts"}
+
+
 def run_reports(spark: SparkSession, warehouse: str, names: list[str], output_root: str, checkpoint_root: str) -> None:
     """Run the named reports until the present input is processed; with
     ``spike_counts`` among them, also classify the closed counts with the
@@ -57,6 +63,20 @@ def start_spike_alerts(spark: SparkSession, spikes: str, sink: str, checkpoint:
     return writer.trigger(availableNow=True).format("parquet").start(sink)
 
 
+def live_incidents(spark: SparkSession, warehouse: str, output_root: str, checkpoint_root: str) -> DataFrame:
+    """Run the alert feeds on what the access log has new, and merge all alerts sent so far into incidents.
+
+    Each alert reaches its sink once, also across restarts from the same
+    checkpoints; incidents are read from the sinks, which hold alerts only.
+    """
+    run_reports(spark, warehouse, INCIDENT_REPORTS, output_root, checkpoint_root)
+    logs = access_stream(spark, warehouse)
+    schemas = {name: report_stream(logs, name).schema for name in INCIDENT_REPORTS[:-1]}
+    schemas["spike_alerts"] = spike_alerts(spark.createDataFrame([], OUTPUT_SCHEMA)).schema
+    sinks = {kind: spark.read.schema(schemas[name]).parquet(f"{output_root}/{name}") for kind, name in ALERT_SINKS.items()}
+    return incidents(joined_feeds(sinks))
+
+
 def multi_sink_run_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """Several reports and the spike detector from one access stream, each
     in its own sink; one summary row per output."""

@@ -318,3 +318,18 @@ def test_topic_landing_resumes_exactly_once(spark, tmp_path):
     assert 0 < first < landed.count()
     assert landed.count() == topic.decode_messages(all_messages).count()
     assert spark.read.parquet(quarantine).count() == topic.quarantine_messages(all_messages).count()
+
+
+def test_live_incidents_across_a_restart(spark, tmp_path):
+    from accesslens.operators.incidents import alert_feed, incidents
+    from accesslens.plans.live import live_incidents
+
+    chunks, rows = _ordered_chunks(spark, data_dir("sf0.001"), 3)
+    source = tmp_path / "in" / "access_log.parquet"
+    source.mkdir(parents=True)
+    for i, chunk in enumerate([*chunks, _sentinel(chunks[0])]):
+        _write_file(chunk, source / f"{i}.parquet")
+        if i:  # the first run takes two files, each later one the next
+            live = live_incidents(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    expected = _spark_rows(incidents(alert_feed(conform_access_log(rows))))
+    assert sorted(_spark_rows(live)) == sorted(expected) and expected
