@@ -83,3 +83,13 @@ def test_json_with_trailing_text_is_malformed(spark):
     assert {r["reason"] for r in topic.quarantine_messages(messages).collect()} == {"malformed"}
     bodies = spark.createDataFrame([(i, '[{"k":1}]' + tail) for i, tail in enumerate(["", " ", *TRAILING])], "batch_id long, body string")
     assert sorted(r["batch_id"] for r in shipper.explode_batches(bodies).collect()) == [0, 1]
+
+
+def test_audit_calls_json_with_trailing_text_invalid(spark):
+    # Bodies made up for the test.
+    bodies = {1: "[{}] more", 2: '{"a": 1}', 3: "[{}]", 4: "[", 5: None}
+    rows = [(i, "host", None, body) for i, body in bodies.items()]
+    batches = spark.createDataFrame(rows, "batch_id long, agent_host string, sent_at timestamp, body string")
+    got = {r["batch_id"]: r["message"] for r in shipper.audit_batches(batches).collect()}
+    invalid = "body is not valid JSON"
+    assert got == {1: invalid, 2: "body is JSON but not an array", 3: None, 4: invalid, 5: invalid}
