@@ -3,6 +3,7 @@
 Copies with equal fingerprints collapse into one row first.  Two fingerprints
 within ``radius`` bits agree on at least two of ``radius + 2`` bit bands, so
 only fingerprints that share two bands are compared, and no link is missed.
+Bands that very many fingerprints share are split by parts of the other bits.
 The comparison is bit-sliced: a block of fingerprints is stored as 64 bit
 planes, one machine word then updates 64 distances at once in carry-save
 counters, and a block is given up as soon as all its distances exceed the
@@ -32,6 +33,9 @@ RADIUS = 2
 #: Fingerprints compared at once.
 BLOCK = 1024
 
+#: Fingerprints that may share two bands before their other bits split them.
+CROWD = 4096
+
 
 def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
     """64-bit SimHash of the word shingles of ``text``, A-Z in lower case; 0 without a word.
@@ -138,19 +142,50 @@ def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return move[root]
 
 
-def links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """Edges that connect all fingerprints of ``prints`` (one column, no repeats) within ``radius`` bits.
+def shared_bits(bits: list[int], agreeing: int, radius: int) -> list[int]:
+    """Masks within ``bits`` such that values within ``radius`` bits are equal under at least one.
 
-    Rows are dealt by a key made of two bit bands and sorted by it, so a task
-    reads whole groups one after the other and holds 16 bytes a fingerprint.
+    ``bits`` are cut into ``radius + agreeing`` parts, of which ``radius``
+    differing bits leave ``agreeing`` untouched.
     """
-    edges = np.linspace(0, 64, radius + 3).astype(int).tolist()
+    parts = np.array_split(bits, radius + agreeing)
+    return [sum(1 << int(b) for part in chosen for b in part) for chosen in combinations(parts, agreeing)]
+
+
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def dealt(prints: DataFrame, radius: int = RADIUS, crowd: int = CROWD) -> DataFrame:
+    """Every value of ``print`` once per key ``k`` under which it is compared.
+
+    A key holds the bits of two bands.  Where more than ``crowd`` fingerprints
+    share it, three parts of the other bits join the key, which leaves at most
+    2^13 fingerprints (radius 2) under one key and loses no link.
+    """
+    masks = shared_bits(list(range(64)), 2, radius)
+    finer = [[m | f for f in shared_bits([b for b in range(64) if not m >> b & 1], 3, radius)] for m in masks]
     value = F.col("print")
-    bands = [F.shiftrightunsigned(value, lo).bitwiseAND(F.lit((1 << hi - lo) - 1)) for lo, hi in zip(edges, edges[1:])]
-    pairs = enumerate(combinations(bands, 2))
-    keys = F.explode(F.array(*[F.struct(F.lit(i).alias("part"), a.alias("x"), b.alias("y")) for i, (a, b) in pairs]))
-    dealt = prints.select(F.col(prints.columns[0]).alias("print")).select("print", keys.alias("k"))
-    dealt = dealt.select(F.xxhash64("k").alias("k"), "print").repartition("k").sortWithinPartitions("k")
+    under = lambda mask: value.bitwiseAND(F.lit(_signed(mask)))
+    band = F.explode(F.array(*[F.struct(F.lit(i).alias("part"), under(m).alias("held")) for i, m in enumerate(masks)]))
+    rows = prints.select(F.col(prints.columns[0]).alias("print")).select("print", band.alias("band")).select("print", "band.*")
+    crowded = saved(rows.groupBy("part", "held").count().where(F.col("count") > crowd), "crowded-bands")
+    rows = rows.join(crowded, ["part", "held"], "left")
+    split = F.lit(None)
+    for part, more in enumerate(finer):
+        keys = F.array(*[F.xxhash64("part", F.lit(j), under(m)) for j, m in enumerate(more)])
+        split = F.when(F.col("part") == part, keys).otherwise(split)
+    whole = F.array(F.xxhash64("part", "held"))
+    return rows.select(F.explode(F.when(F.col("count").isNull(), whole).otherwise(split)).alias("k"), "print")
+
+
+def links(prints: DataFrame, radius: int = RADIUS, crowd: int = CROWD) -> DataFrame:
+    """Edges that connect all fingerprints of ``prints`` (one column, no repeats) within ``radius`` bits.
+
+    Rows are dealt by key and sorted by it, so a task reads whole groups one
+    after the other and holds 16 bytes a fingerprint.
+    """
+    rows = dealt(prints, radius, crowd).repartition("k").sortWithinPartitions("k")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, values = np.empty(0, np.int64), np.empty(0, np.int64)
@@ -168,7 +203,7 @@ def links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
         a, b = linked_in_groups(keys[several], values[several].view(np.uint64), radius)
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return dealt.mapInPandas(run, "a bigint, b bigint").distinct()
+    return rows.mapInPandas(run, "a bigint, b bigint").distinct()
 
 
 def near_duplicates(

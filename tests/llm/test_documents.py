@@ -129,6 +129,24 @@ def test_bit_sliced_comparison(radius):
     assert pairs == {(i, j) for i in range(90) for j in range(70) if allowed[i, j] and near(i, j)}
 
 
+def test_crowded_bands_are_split_without_losing_links(spark):
+    """20,000 fingerprints share 32 bits: their keys spread, and the stars connect what all pairs connect."""
+    low = np.random.default_rng(5).choice(1 << 20, 20_000, replace=False).astype(np.uint64)
+    values = low << np.uint64(40) | np.uint64(0x1234)
+    prints = spark.createDataFrame([(v,) for v in values.view(np.int64).tolist()], "print long")
+    assert simhash.dealt(prints).groupBy("k").count().agg({"count": "max"}).first()[0] < 8192
+
+    few = values[:2000]
+    bits = np.bitwise_count(few[:, None] ^ few[None, :])
+    a, b = np.nonzero((bits > 0) & (bits <= 2))
+    expected = simhash.smallest_reachable(len(few), a, b)
+    edges = [tuple(e) for e in simhash.links(prints.where(prints["print"].isin(few.view(np.int64).tolist())), crowd=50).collect()]
+    place = {v: i for i, v in enumerate(few.view(np.int64).tolist())}
+    ends = np.array([(place[x], place[y]) for x, y in edges])
+    assert len(set(expected.tolist())) < len(few)
+    assert (simhash.smallest_reachable(len(few), ends[:, 0], ends[:, 1]) == expected).all()
+
+
 def test_edited_benchmark_items_are_found(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choices("abcdefghij", k=6))
