@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -349,6 +350,51 @@ def test_secrets_beyond_the_patterns(spark):
     assert all(got[i][0] == 1 for i, _ in rows)
 
 
+@pytest.fixture(scope="module")
+def tagger():
+    """Learned from made-up tokens in otherwise clean texts."""
+    rng = random.Random(8)
+    plain = ["Some words of a report, with 12 tables.", "Call 555 0100 on Monday", "The End", "mail anna.12@mail6.example.com today"]
+    code = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+    texts = [f'{rng.choice(plain)} token = "{code()}" {rng.choice(plain)}' for _ in range(150)]
+    texts += [f"{rng.choice(plain)} order {rng.randrange(10**15, 10**16)} {rng.choice(plain)}" for _ in range(150)]
+    return secret_scan.Tagger().fit([e for t in texts for e in secret_scan.examples(t)])
+
+
+@pytest.mark.parametrize(
+    "text, secret",
+    # Made-up credentials, in forms that no pattern matches.
+    [
+        ("pwd: Tr0ub4dor", "Tr0ub4dor"),
+        ("Authorization: Basic QWxhZGRpbjpvcGVu", "QWxhZGRpbjpvcGVu"),
+        ("Authorization: Bearer abc.DEF-12345xyz", "abc.DEF-12345xyz"),
+        ("the key: remember to call home", None),
+        ("author: Maria Lopez, order 4111111111111111", None),
+        ("a password reset is easy", None),
+    ],
+)
+def test_credentials_are_told_from_plain_words(tagger, text, secret):
+    base, every = secret_scan.all_spans(text, tagger)
+    assert base == [] and [text[a:b] for a, b, _ in every] == ([secret] if secret else [])
+
+
+def test_best_tags_are_the_best_of_all(tagger):
+    """Viterbi against every sequence of tags of a short line."""
+    for text in ('token: "Ab3" x', "pwd = a1b2 c3", "order 123456789012345 key: Z9"):
+        ((_, line),) = secret_scan.lines(text)
+        scores = np.array([np.sum([tagger.prior, *(tagger.weights.get(f, [0] * 3) for f in token)], axis=0) for token in line])
+        moves = tagger.transitions()
+        total = lambda tags: sum(scores[i, t] for i, t in enumerate(tags)) + sum(moves[a, b] for a, b in zip((0, *tags), (*tags, 0)))
+        assert tuple(tagger.tag(line)) == max(itertools.product(range(3), repeat=len(line)), key=total)
+
+
+def test_pattern_spans_by_kind_and_start():
+    """Made-up secrets at known places; too short ones don't count."""
+    text = 'é API-key=x apikey="abcdef" AKIA' + "Z" * 16 + " " + "0f" * 12 + " token: 12345 SECRET=" + "a" * 24
+    spans = [("assign", 12, 26), ("access", 28, 48), ("hex", 49, 73), ("assign", 87, 118), ("hex", 94, 118)]
+    assert [(kind, a, b) for a, b, kind in secret_scan.pattern_spans(text)] == spans
+
+
 def test_empty_tables(empty):
     assert quality.quality_report(empty).count() == 0
     assert line_dedup.without_lines(empty).count() == 0
