@@ -264,12 +264,16 @@ def examples(text: str) -> Iterator[tuple[list[tuple[str, ...]], list[int]]]:
 def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", documents: int = TRAINING_DOCUMENTS) -> Tagger:
     """A tagger from at most ``documents`` texts with a match and as many of any kind, drawn from the whole table by hash.
 
+    Hashes are dealt to ``documents`` places and the least one of each place is
+    drawn, so only a fixed number of hashes, and then of texts, is gathered.
     Texts above ``TRAINING_LENGTH`` characters are scanned like all others, but not learned from.
     """
     short = docs.where(F.char_length(text) <= TRAINING_LENGTH).select(F.col(text).alias("text"), F.xxhash64(doc_id, text).alias("draw"))
-    matching = short.where(F.col("text").rlike("|".join(f"(?:{p})" for p in MATCHES)))
-    rows = [row["text"] for part in (matching, short) for row in part.orderBy("draw").limit(documents).collect()]
-    return Tagger().fit([example for t in dict.fromkeys(rows) for example in examples(t)])
+    matching = F.when(F.col("text").rlike("|".join(f"(?:{p})" for p in MATCHES)), F.col("draw"))
+    places = short.groupBy(F.pmod("draw", F.lit(documents))).agg(F.min("draw").alias("any"), F.min(matching).alias("matching"))
+    drawn = {draw for row in places.select("any", "matching").collect() for draw in row if draw is not None}
+    rows = sorted(short.where(F.col("draw").isin(sorted(drawn))).groupBy("draw").agg(F.first("text")).collect())
+    return Tagger().fit([example for t in dict.fromkeys(t for _, t in rows) for example in examples(t)])
 
 
 def digest(spans: list[Span]) -> str:
