@@ -75,6 +75,11 @@ def login_breakins(logs: DataFrame, minutes: int = 5, at_least: int = 10) -> Dat
     failure is kept for its own span and the next one, which together hold all
     that a success can see.  Only addresses, paths and spans with enough
     failures are compared, so ordinary traffic never enters a window.
+
+    A success sees the failures of its own span that are earlier, and those of
+    the last span that, moved on by ``minutes``, are not.  Both are running
+    totals, one forwards and one backwards in time, so the work per place grows
+    with its rows and not with their square.
     """
     size = minutes * 60 * MICROS_PER_SECOND
     at = F.unix_micros("ts")
@@ -84,23 +89,26 @@ def login_breakins(logs: DataFrame, minutes: int = 5, at_least: int = 10) -> Dat
         "client_ip",
         F.substring_index("uri", "?", 1).alias("path"),
         "status",
+        at.alias("at"),
         ((at - F.pmod(at, F.lit(size))) / size).cast("bigint").alias("span"),
     )
     place = ["client_ip", "path", "span"]
-    refused = rows.where(F.col("status").isin(windows.AUTH_FAILURE_STATUSES))
-    per_span = refused.groupBy(*place).agg(F.count(F.lit(1)).alias("n"))
-    seen_from = F.explode(F.array(F.col("span"), F.col("span") + 1))
-    busy = per_span.withColumn("span", seen_from).groupBy(*place).agg(F.sum("n").alias("n")).where(F.col("n") >= at_least)
-    passed = rows.where(F.col("status").between(200, 299))
-    both = passed.withColumn("failed", F.lit(None).cast("timestamp")).union(
-        refused.withColumn("span", seen_from).withColumn("failed", F.col("ts"))
-    )
-    near = both.join(busy, place, "left_semi").dropDuplicates(["log_id", "span"])
-    before = Window.partitionBy(*place).orderBy(F.unix_micros("ts")).rangeBetween(-size, -1)
+    failed = F.col("status").isin(windows.AUTH_FAILURE_STATUSES)
+    spans = F.explode(F.when(failed, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+    seen = rows.where(failed | F.col("status").between(200, 299)).withColumn("moved", spans)
+    seen = seen.withColumns({"span": F.col("span") + F.col("moved"), "at": F.col("at") + F.col("moved") * size})
+    busy = seen.where(failed).groupBy(*place).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= at_least)
+    near = seen.join(busy, place, "left_semi").dropDuplicates(["log_id", "span"])
+    own, last = (F.when(failed & (F.col("moved") == moved), F.col("ts")) for moved in (0, 1))
+    earlier = Window.partitionBy(*place).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    in_reach = Window.partitionBy(*place).orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, 0)
     counted = near.withColumns(
-        {"failed_before": F.count("failed").over(before), "first_failure": F.min("failed").over(before)}
+        {
+            "failed_before": F.count(own).over(earlier) + F.count(last).over(in_reach),
+            "first_failure": F.least(F.min(own).over(earlier), F.min(last).over(in_reach)),
+        }
     )
-    return counted.where(F.col("failed").isNull() & (F.col("failed_before") >= at_least)).select(
+    return counted.where(~failed & (F.col("failed_before") >= at_least)).select(
         "log_id", "ts", "client_ip", "path", "status", "failed_before", "first_failure"
     )
 

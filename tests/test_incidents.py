@@ -6,6 +6,8 @@ All hand-built rows are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +43,21 @@ def test_breakin_span_is_half_open(spark):
     assert [(r.log_id, r.path, r.failed_before) for r in found] == [(400, "/login", 10)]
 
 
+def test_breakins_at_one_busy_page_equal_brute_force_without_moving_frames(spark):
+    rng = random.Random(5)
+    rows = [{"log_id": i, "ts": at(rng.randrange(1500)), "status": rng.choice([200, 204, 401, 403, 500])} for i in range(600)]
+    got = incidents.login_breakins(logs(spark, rows), at_least=50)
+    expected = []
+    for row in rows:
+        seen = [r["ts"] for r in rows if r["status"] in (401, 403) and 0 < (row["ts"] - r["ts"]).total_seconds() <= 300]
+        if row["status"] < 300 and len(seen) >= 50:
+            expected.append((row["log_id"], len(seen), min(seen).replace(tzinfo=None)))
+    assert expected and sorted((r.log_id, r.failed_before, r.first_failure) for r in got.collect()) == expected
+    # A frame that moves at both ends is added up anew for every row.
+    frames = re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]+),", got._jdf.queryExecution().optimizedPlan().toString())
+    assert set(frames) == {"unboundedpreceding$()"}
+
+
 def test_adjoining_alerts_are_one_incident(spark):
     rows = [("bot", "a", at(0), at(300), 5.0), ("bot", "a", at(300), at(600), 9.0), ("bot", "a", at(900), at(1200), 1.0)]
     rows += [("spike", "a", at(600), at(660), 7.0)]
