@@ -10,6 +10,7 @@ Writers only ever add files; compaction writes a new location.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,9 @@ def access_table_rows(access_log: DataFrame) -> DataFrame:
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+#: Source bytes that a task sorts: in memory, rows take about ten times as much.
+SORTED_BYTES = 32 * 1024 * 1024
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """Bytes of the relations ``df`` reads, from Catalyst's leaf statistics
@@ -69,6 +73,7 @@ def write_partitioned(
     partition_cols: list[str],
     sort_col: str | None = "time_local",
     mode: str = "append",
+    derive: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Write ZSTD Parquet partitioned by ``partition_cols``, sorted by
     ``sort_col`` within each file.
@@ -77,13 +82,19 @@ def write_partitioned(
     busy hour is split across several tasks by time instead of landing in a
     single task, and each task writes few files, each a contiguous time
     slice.  The number of ranges follows the input's estimated size (about
-    one ``TARGET_FILE_BYTES`` file per range) and is at least four per core,
-    because each task opens one file per partition value it holds and fewer,
-    longer tasks serialise that cost.
+    ``SORTED_BYTES`` per range, which a task sorts without spilling) and is at
+    least four per core, because each task opens one file per partition value
+    it holds and fewer, longer tasks serialise that cost.
+
+    ``derive`` adds columns once rows are in place, so that these are not
+    moved between machines.  Partition columns that it adds must rise with
+    ``sort_col``, like the date and hour of a time.
     """
     keys = [*partition_cols] + ([sort_col] if sort_col else [])
+    ranges = [k for k in keys if k in df.columns]
     spread = [F.xxhash64("log_id")] if "log_id" in df.columns else []  # rows without a time are many and equal
-    out = df.repartitionByRange(write_tasks(df.sparkSession, df), *keys, *spread).sortWithinPartitions(*keys)
+    out = df.repartitionByRange(write_tasks(df.sparkSession, df, SORTED_BYTES), *ranges, *spread)
+    out = (derive(out) if derive else out).sortWithinPartitions(*keys)
     (
         out.write.mode(mode)
         .option("compression", "zstd")
@@ -99,10 +110,8 @@ def write_access_table(access_log: DataFrame, path: str, layout: str = "hourly",
     date only (the hour stays a data column).  Appending adds files and never
     touches existing ones.
     """
-    rows = access_table_rows(access_log)
     cols = HOURLY_LAYOUT if layout == "hourly" else DAILY_LAYOUT
-    data_cols = [c for c in rows.columns if c not in cols]
-    write_partitioned(rows.select(*data_cols, *cols), path, cols, "time_local", mode)
+    write_partitioned(access_log, path, cols, "time_local", mode, access_table_rows)
 
 
 def read_access_table(spark: SparkSession, path: str) -> DataFrame:

@@ -236,3 +236,13 @@ def test_inventory_laws(spark):
         .count()
     )
     assert parts.count() == by_time.count()
+
+
+def test_request_fields_are_added_after_rows_are_moved(spark, sf0001, tmp_path, monkeypatch):
+    given, derive = [], upkeep.access_table_rows
+    monkeypatch.setattr(upkeep, "access_table_rows", lambda df: given.append(df) or derive(df))
+    access = read_table(spark, sf0001, "access_log")
+    upkeep.write_access_table(access, str(tmp_path / "access"))
+    assert given[0].columns == access.columns
+    assert given[0]._jdf.queryExecution().logical().nodeName() == "RepartitionByExpression"
+    assert upkeep.read_access_table(spark, str(tmp_path / "access")).exceptAll(derive(access)).count() == 0
