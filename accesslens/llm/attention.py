@@ -59,18 +59,23 @@ def _powers(x: np.ndarray) -> np.ndarray:
     return np.exp(np.minimum(x, MOST, out=x), out=x)
 
 
+def _times(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``x @ weights`` as one product of two matrices, much faster than one per window."""
+    return (x.reshape(-1, x.shape[-1]) @ weights).reshape(*x.shape[:-1], -1)
+
+
 def forward(p: dict[str, np.ndarray], units: np.ndarray) -> dict[str, np.ndarray]:
     """Activations for ``units`` (windows by places), up to the last hidden layer ``z``."""
     n = units.shape[1]
     x = p["embed"][units] + p["place"][:n]
-    q, k, v = (x @ p[name] for name in ("query", "key", "value"))
+    q, k, v = (_times(x, p[name]) for name in ("query", "key", "value"))
     a = _powers(q @ k.transpose(0, 2, 1))
     a *= PAST[:n, :n]
     a /= a @ np.ones((n, 1), np.float32)
     read = a @ v
-    y = x + read @ p["joined"]
-    h = np.maximum(y @ p["up"] + p["up_bias"], 0)
-    return {"x": x, "q": q, "k": k, "v": v, "a": a, "read": read, "y": y, "h": h, "z": y + h @ p["down"]}
+    y = x + _times(read, p["joined"])
+    h = np.maximum(_times(y, p["up"]) + p["up_bias"], 0)
+    return {"x": x, "q": q, "k": k, "v": v, "a": a, "read": read, "y": y, "h": h, "z": y + _times(h, p["down"])}
 
 
 def log_shares(p: dict[str, np.ndarray], z: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -88,26 +93,26 @@ def gradient(p: dict[str, np.ndarray], units: np.ndarray, wanted: np.ndarray, we
     """Flat gradient of the mean loss over the places with ``weight`` 1."""
     flat = np.zeros(N_PARAMETERS, np.float32)
     g, f = views(flat), forward(p, units)
-    shares = _powers(f["z"] @ p["out"] + p["out_bias"])
+    shares = _powers(_times(f["z"], p["out"]) + p["out_bias"])
     shares /= shares.sum(axis=-1, keepdims=True)
     np.put_along_axis(shares, wanted[..., None], np.take_along_axis(shares, wanted[..., None], 2) - 1, 2)
     shares *= (weight / max(1, weight.sum()))[..., None].astype(np.float32)
     rows = lambda x: x.reshape(-1, x.shape[-1])
     outer = lambda x, y: rows(x).T @ rows(y)
     g["out"][:], g["out_bias"][:] = outer(f["z"], shares), rows(shares).sum(axis=0)
-    dz = shares @ p["out"].T
-    dh = (dz @ p["down"].T) * (f["h"] > 0)
+    dz = _times(shares, p["out"].T)
+    dh = _times(dz, p["down"].T) * (f["h"] > 0)
     g["down"][:], g["up"][:], g["up_bias"][:] = outer(f["h"], dz), outer(f["y"], dh), rows(dh).sum(axis=0)
-    dy = dz + dh @ p["up"].T
+    dy = dz + _times(dh, p["up"].T)
     g["joined"][:] = outer(f["read"], dy)
-    dread = dy @ p["joined"].T
+    dread = _times(dy, p["joined"].T)
     da = dread @ f["v"].transpose(0, 2, 1)
     ds = f["a"] * (da - (da * f["a"]).sum(axis=-1, keepdims=True))
     parts = {"query": ds @ f["k"], "key": ds.transpose(0, 2, 1) @ f["q"], "value": f["a"].transpose(0, 2, 1) @ dread}
     dx = dy
     for name, d in parts.items():
         g[name][:] = outer(f["x"], d)
-        dx = dx + d @ p[name].T
+        dx = dx + _times(d, p[name].T)
     g["place"][: units.shape[1]] = dx.sum(axis=0)
     order = np.argsort(units, axis=None, kind="stable")
     seen, first = np.unique(units.ravel()[order], return_index=True)

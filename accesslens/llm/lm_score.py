@@ -9,11 +9,12 @@ Two models score every whole text, both in base-10 logarithms:
   start of a word.  White space is not scored, and the end of the text is.
 
 What is counted comes from all training documents: words first, with partial
-aggregation, then subwords and their neighbours from the distinct words.  The
-attention model learns from one window of every training document.  Training
-runs in ``ROUNDS``; in each, every task starts from the same parameters, learns
-from ``TASK_WINDOWS`` windows or so, and the results are averaged, so the number
-of tasks follows the corpus and the length of a task does not.
+aggregation, then subwords from the distinct words, and their neighbours from
+the whole texts.  The attention model learns to predict every subword of every
+training document.  Training runs in ``ROUNDS``, each with its share of the
+passages; every task starts from the same parameters, learns from
+``TASK_WINDOWS`` windows or so, and the results are averaged, so the number of
+tasks follows the corpus and the length of a task does not.
 
 Texts are scored in windows that overlap by ``OVERLAP`` places; each subword is
 scored once, with at least that many before it.  The most frequent words are
@@ -63,8 +64,9 @@ TASK_WINDOWS = 1 << 14
 LEAST_WINDOWS = 60_000
 OVERLAP = 4
 
-#: Characters of a passage.
-PASSAGE = 12 * CONTEXT
+#: Subwords that a passage predicts, and passages whose neighbours are counted at once.
+PASSAGE = 32 * CONTEXT
+MOST_PASSAGES = 1 << 11
 
 
 def _text_words(text: bytes | None) -> list[bytes]:
@@ -135,24 +137,21 @@ def _subword_counts(path: str):
 
 
 def _passages(path: str):
-    """Subword ids of one passage of every text, at a place that its content decides, and a round of training."""
+    """Every text as subword ids between two ends, in passages, each with a round of training.
+
+    A passage begins with the last subword of the one before it, so every pair of neighbours is in one passage.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Subwords(path)
+        end = np.array([known.end], np.int32)
         for batch in batches:
-            pieces, marks = [], []
-            for text in batch.column("text").to_pylist():
-                text, mark = text or "", zlib.crc32((text or "")[:1000].encode("utf-8", "replace"))
-                start = mark % max(1, len(text) - PASSAGE // 2)
-                start = text.find(" ", start) + 1 if start else 0
-                pieces.append(text[start : start + PASSAGE])
-                marks.append((mark, start == 0, start + PASSAGE >= len(text)))
-            rows = []
-            for ids, (_, first, last) in zip(known.tokens.encode(pieces), marks):
-                ends = [np.array([known.end] * flag, np.int32) for flag in (first, last)]
-                rows.append(np.concatenate([ends[0], ids.astype(np.int32), ends[1]]).tobytes())
-            rounds = pa.array([mark // 7919 % ROUNDS for mark, *_ in marks], pa.int32())
-            yield pa.record_batch([rounds, pa.array(rows, pa.binary())], names=["round", "ids"])
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            for a, b in chunks(texts, 1 << 20):
+                whole = [np.concatenate([end, ids.astype(np.int32), end]) for ids in known.tokens.encode(texts[a:b])]
+                rows = [ids[at : at + PASSAGE + 1].tobytes() for ids in whole for at in range(0, len(ids) - 1, PASSAGE)]
+                rounds = pa.array([zlib.crc32(row) % ROUNDS for row in rows], pa.int32())
+                yield pa.record_batch([rounds, pa.array(rows, pa.binary())], names=["round", "ids"])
 
     return cut
 
@@ -160,10 +159,11 @@ def _passages(path: str):
 def _adjoining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each subword follows each other one in passages."""
     for batch in batches:
-        rows = [np.frombuffer(row, np.int32) for row in batch.column("ids").to_pylist()]
-        pairs = np.concatenate([(row[:-1].astype(np.int64) << 32) + row[1:] for row in rows if len(row)] or [np.empty(0, np.int64)])
-        pairs, n = np.unique(pairs, return_counts=True)
-        yield pa.record_batch([pa.array(x) for x in (pairs >> 32, pairs & 0xFFFFFFFF, n)], names=["before", "id", "n"])
+        for at in range(0, len(batch), MOST_PASSAGES):
+            rows = [np.frombuffer(row, np.int32) for row in batch.column("ids").slice(at, MOST_PASSAGES).to_pylist()]
+            pairs = np.concatenate([(row[:-1].astype(np.int64) << 32) + row[1:] for row in rows])
+            pairs, n = np.unique(pairs, return_counts=True)
+            yield pa.record_batch([pa.array(x) for x in (pairs >> 32, pairs & 0xFFFFFFFF, n)], names=["before", "id", "n"])
 
 
 def grouped_units(counts: np.ndarray, near: np.ndarray) -> np.ndarray:
@@ -216,20 +216,28 @@ def subword_shares(words: DataFrame, passages: DataFrame, path: str) -> tuple[np
     return units, total, np.log10(shares).astype(np.float32)
 
 
+def training_windows(rows: list[bytes], units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of units in which each subword of the passages but the first is predicted once, and how much of each is real."""
+    sizes, text = np.array([len(row) // 4 for row in rows]), np.frombuffer(b"".join(rows), np.int32)
+    text = np.append(units[text], np.zeros(CONTEXT, np.int64))
+    count = (sizes - 2) // CONTEXT + 1
+    owner = np.repeat(np.arange(len(rows)), count)
+    start = (np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)) * CONTEXT
+    first = np.cumsum(sizes) - sizes
+    return text[(first[owner] + start)[:, None] + np.arange(CONTEXT + 1)], sizes[owner] - start
+
+
 def _learn(flat: np.ndarray, units: np.ndarray, rate: float, repeats: int):
-    """The passages of a task and the sum of its parameters over them; each repeat takes other windows."""
+    """The windows of a task and the sum of its parameters over them; each repeat takes them in another order."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for batch in batches for row in batch.column("ids").to_pylist() if len(row) > 4]
+        rows = [row for batch in batches for row in batch.column("ids").to_pylist()]
         if rows:
-            sizes, text = np.array([len(row) // 4 for row in rows]), np.frombuffer(b"".join(rows), np.int32)
-            text = np.append(units[text], np.zeros(CONTEXT, np.int64))
-            rng, first = np.random.default_rng(0), np.cumsum(sizes) - sizes
-            order = np.concatenate([rng.permutation(len(rows)) for _ in range(repeats)])
-            start = (rng.random(len(order)) * np.maximum(1, sizes[order] - CONTEXT)).astype(np.int64)
-            windows = text[(first[order] + start)[:, None] + np.arange(CONTEXT + 1)]
-            made = attention.train(flat, windows, sizes[order] - start, rate).astype(np.float64) * len(rows)
-            yield pa.record_batch([pa.array([len(rows)]), pa.array([made.tobytes()], pa.binary())], names=["n", "flat"])
+            windows, real = training_windows(rows, units)
+            rng = np.random.default_rng(0)
+            order = np.concatenate([rng.permutation(len(windows)) for _ in range(repeats)])
+            made = attention.train(flat, windows[order], real[order], rate).astype(np.float64) * len(windows)
+            yield pa.record_batch([pa.array([len(windows)]), pa.array([made.tobytes()], pa.binary())], names=["n", "flat"])
 
     return learn
 
@@ -243,7 +251,8 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def trained(passages: DataFrame, units: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Parameters of the attention model after all rounds."""
-    count = passages.count()
+    windows = F.floor((F.octet_length("ids") / 4 - 2) / CONTEXT) + 1
+    count = passages.agg(F.sum(windows)).first()[0] or 0
     flat, repeats = attention.fresh(counts), LEAST_WINDOWS // max(1, count) + 1
     tasks = count // ROUNDS // TASK_WINDOWS + 1
     for number, rate in enumerate(RATES):

@@ -12,6 +12,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,25 @@ def test_no_training_documents(spark):
     assert lm_score.model_scores(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_every_subword_of_a_long_text_is_learnt():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], lm_score.VOCABULARY)
+    known, rng = lm_score.Subwords(path), random.Random(6)
+    texts = ["", "a", *(prose(rng, n) for n in (30, 500, 3000))]
+    lines = [np.array([known.end, *ids, known.end]) for ids in known.tokens.encode(texts)]
+    expected = Counter(pair for line in lines for pair in zip(line[:-1].tolist(), line[1:].tolist()))
+    batch = pa.record_batch([pa.array([t or None for t in texts])], names=["text"])
+    passages = list(lm_score._passages(path)(iter([batch])))
+    counted = Counter()
+    for part in lm_score._adjoining(iter(passages)):
+        for row in part.to_pylist():
+            counted[row["before"], row["id"]] += row["n"]
+    assert counted == expected
+    rows = [row for part in passages for row in part.column("ids").to_pylist()]
+    windows, real = lm_score.training_windows(rows, np.arange(known.size))
+    learnt = Counter(pair for w, n in zip(windows.tolist(), real) for pair in list(zip(w[:-1], w[1:]))[: n - 1])
+    assert learnt == expected
+
+
 def test_gradient_follows_the_loss():
     rng = np.random.default_rng(2)
     flat = attention.fresh(np.ones(attention.UNITS)) + rng.normal(0, 0.1, attention.N_PARAMETERS).astype(np.float32)
