@@ -7,18 +7,17 @@ passages around equal anchors can be equal, and Spark deals anchors to tasks by
 their hash.
 
 - Where the whole surroundings of two anchors are equal, the later passage goes.
-- Different surroundings of one anchor are joined to one text per task, whose
-  suffixes are sorted in two stages: suffixes smaller than their successor are
-  sorted directly, the others are induced by one scan over the buckets of first
-  bytes.  Neighbours in that order with a common prefix of 100 bytes or more are
-  repeats.
+- Different surroundings of one anchor are joined to one text per task.  Its
+  suffixes from the anchors on are sorted, and so are those of the reversed text,
+  which read from the anchors back.  Neighbours in these two orders tell how far
+  passages agree on either side; those that agree in 100 bytes are repeats.
 
 Null and empty texts stay as they are.  Rows with equal id and text count as one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -84,45 +83,16 @@ def occurrences(docs: DataFrame) -> DataFrame:
                 ids = list(zip(part.column(0).to_pylist(), part.column(1).to_pylist()))
                 found = [anchors(b"" if i and ids[i] == ids[i - 1] else d.as_py()) for i, d in enumerate(part.column(2))]
                 row = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-                _, anchor, around, start, end = (np.concatenate(c) for c in zip(*found))
+                at, anchor, around, start, end = (np.concatenate(c) for c in zip(*found))
                 later = np.ones(len(around), bool)
                 later[np.unique(around, return_index=True)[1]] = False
                 own = mix((around + start).view(np.uint64) ^ mix(part.column(1).to_numpy().view(np.uint64)[row])).view(np.int64)
-                columns = [np.where(later, own, anchor), around, start, end, later]
+                columns = [np.where(later, own, anchor), around, at, end, later]
                 yield pa.RecordBatch.from_arrays([*(part.column(i).take(pa.array(row)) for i in (0, 1)), *map(pa.array, columns)], names)
 
-    names = ["doc", "version", "anchor", "around", "start", "end", "later"]
+    names = ["doc", "version", "anchor", "around", "at", "end", "later"]
     kind = docs.schema["doc"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc {kind}, version long, anchor long, around long, start long, end long, later boolean")
-
-
-def sorted_suffixes(text: np.ndarray, depth: int = SPAN) -> np.ndarray:
-    """Suffixes of ``text`` (bytes) in the order of their first ``depth`` bytes or more, by two-stage sorting."""
-    n = len(text)
-    change = np.sign(np.diff(text.astype(np.int16), append=-1))
-    place = np.where(change != 0, np.arange(n), n)
-    smaller = change[np.minimum.accumulate(place[::-1])[::-1]] > 0  # than the suffix that starts one byte later
-    direct = _direct(text, np.flatnonzero(smaller), depth)
-    bounds = np.searchsorted(text[direct], np.arange(257))
-    induced: list[list[np.ndarray]] = [[] for _ in range(256)]
-    induced[text[-1]].append(np.array([n - 1]))
-    order = []
-    for byte in range(256):
-        bucket = np.concatenate([np.empty(0, np.int64), *induced[byte]])
-        step = bucket
-        while len(step):  # runs of one byte
-            step = step[step > 0] - 1
-            step = step[(text[step] == byte) & ~smaller[step]]
-            bucket = np.concatenate([bucket, step])
-        bucket = np.concatenate([bucket, direct[bounds[byte] : bounds[byte + 1]]])
-        order.append(bucket)
-        before = bucket[bucket > 0] - 1
-        before = before[(text[before] > byte) & ~smaller[before]]
-        ranked = before[np.argsort(text[before], kind="stable")]
-        for part in np.split(ranked, np.flatnonzero(np.diff(text[ranked])) + 1):
-            if len(part):
-                induced[text[part[0]]].append(part)
-    return np.concatenate(order)
+    return docs.mapInArrow(run, f"doc {kind}, version long, anchor long, around long, at long, end long, later boolean")
 
 
 def _eights(text: np.ndarray) -> np.ndarray:
@@ -131,51 +101,70 @@ def _eights(text: np.ndarray) -> np.ndarray:
     return np.ndarray((len(padded) - 8,), ">u8", padded, strides=(1,))
 
 
-def _direct(text: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
-    """``places`` sorted by the text from there on; each pass sorts what still ties by the next eight bytes."""
+def sorted_suffixes(text: np.ndarray, places: np.ndarray, depth: int = SPAN) -> np.ndarray:
+    """Indices of ``places`` in the order of the first ``depth`` bytes or more from there on.
+
+    Each pass sorts what still ties by the next eight bytes.
+    """
     eights = _eights(text)
     keys = eights[places].astype(np.uint64)
-    by = np.argsort(keys, kind="stable")
-    places, keys = places[by], keys[by]
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
     tie = np.append(keys[1:] == keys[:-1], False)
     for at in range(8, depth, 8):
         tied = np.flatnonzero(tie | np.append(False, tie[:-1]))
         if not len(tied):
             break
         group = np.cumsum(~np.append(False, tie[:-1]))[tied]
-        keys = eights[np.minimum(places[tied] + at, len(eights) - 1)].astype(np.uint64)
+        keys = eights[np.minimum(places[order[tied]] + at, len(eights) - 1)].astype(np.uint64)
         by = np.lexsort((keys, group))
-        places[tied], keys = places[tied][by], keys[by]
+        order[tied], keys = order[tied][by], keys[by]
         tie[tied] = np.append((keys[1:] == keys[:-1]) & (group[1:] == group[:-1]), False)
-    return places
+    return order
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int = SPAN) -> np.ndarray:
-    """Bytes that each suffix in ``order`` shares with the one before it, counted up to ``depth`` or a little more."""
-    eights, shared = _eights(text), np.zeros(len(order), np.int64)
-    active = np.arange(1, len(order))
+def common_prefixes(text: np.ndarray, places: np.ndarray, depth: int = SPAN) -> np.ndarray:
+    """Bytes that the suffix at each of ``places`` shares with the one before it, counted up to ``depth`` or a little more."""
+    eights, shared = _eights(text), np.zeros(len(places), np.int64)
+    active = np.arange(1, len(places))
     for at in range(0, depth, 8):
-        differ = eights[order[active] + at].astype(np.uint64) ^ eights[order[active - 1] + at].astype(np.uint64)
+        differ = eights[places[active] + at].astype(np.uint64) ^ eights[places[active - 1] + at].astype(np.uint64)
         shared[active] += sum((differ < np.uint64(1 << bits)).astype(np.int64) for bits in range(0, 64, 8))
         active = active[differ == 0]
     return shared
 
 
+def _alike(text: np.ndarray, places: np.ndarray) -> Callable[[int], np.ndarray]:
+    """A function that numbers ``places`` so that those with the same first bytes, as many as asked for, get the same number."""
+    order = sorted_suffixes(text, places)
+    shared = common_prefixes(text, places[order])
+
+    def numbers(depth: int) -> np.ndarray:
+        out = np.empty(len(order), np.int64)
+        out[order] = np.cumsum(shared < depth)
+        return out
+
+    return numbers
+
+
 def repeated_in(rows: pd.DataFrame) -> pd.DataFrame:
-    """Runs of ``SPAN`` bytes in the surroundings ``data`` that occur earlier in them."""
-    sizes = rows["data"].map(len).to_numpy()
-    text = np.frombuffer(b"".join(rows["data"]), np.uint8)
-    ends = np.cumsum(sizes)
-    order = sorted_suffixes(text)
-    of = np.searchsorted(ends, order, side="right")
-    whole = order + SPAN <= ends[of]
-    order, of = order[whole], of[whole]
-    group = np.cumsum(common_prefixes(text, order) < SPAN)
-    start = rows["start"].to_numpy()[of] + order - (ends - sizes)[of]
-    found = pd.DataFrame({"doc": rows["doc"].to_numpy()[of], "version": rows["version"].to_numpy()[of], "start": start, "group": group})
-    found = found.drop_duplicates().sort_values(["group", "doc", "version", "start"])
-    later = found[found["group"].duplicated()].drop(columns="group")
-    return later.assign(end=later["start"] + SPAN)
+    """What the runs of ``SPAN`` bytes around each anchor cover that occur earlier around another one.
+
+    They all hold the anchor, so they cover one range.
+    """
+    rows = rows.sort_values(["doc", "version", "at"])
+    sizes, at = rows["data"].map(len).to_numpy(), rows["at"].to_numpy()
+    before = np.minimum(at, SPAN - ANCHOR)
+    text, places = np.frombuffer(b"".join(rows["data"]), np.uint8), np.cumsum(sizes) - sizes + before
+    ahead, back = _alike(text, places), _alike(text[::-1], len(text) - places)
+    nearest, farthest = np.full(len(rows), SPAN), np.full(len(rows), -1)
+    for lead in range(SPAN - ANCHOR + 1):  # bytes of the run before the anchor
+        whole = np.flatnonzero((before >= lead) & (sizes - before >= SPAN - lead))
+        run = back(lead)[whole] * (len(rows) + 1) + ahead(SPAN - lead)[whole]
+        later = whole[pd.Series(run).duplicated().to_numpy()]
+        nearest[later], farthest[later] = np.minimum(nearest[later], lead), lead
+    found = rows.loc[:, ["doc", "version"]].assign(start=at - farthest, end=at - nearest + SPAN)
+    return found[farthest >= 0]
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -191,13 +180,14 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc"].dataType.simpleString()
     schema = f"doc {kind}, version long, start long, end long"
     dealt = occurrences(docs).repartition("anchor")
-    first = F.rank().over(Window.partitionBy("anchor", "around").orderBy("doc", "version", "start"))
+    first = F.rank().over(Window.partitionBy("anchor", "around").orderBy("doc", "version", "at"))
     every = Window.partitionBy("anchor")
     judged = dealt.withColumns({"nth": F.when(F.col("later"), 2).otherwise(first), "several": F.min("around").over(every) != F.max("around").over(every)})
-    judged = saved(judged.where("nth > 1 or several"), "repeated-anchors")
+    judged = judged.where("nth > 1 or several").withColumn("start", F.greatest(F.col("at") - (SPAN - ANCHOR), F.lit(0)))
+    judged = saved(judged, "repeated-anchors")
 
-    places = judged.where("nth = 1").groupBy("doc", "version").agg(F.collect_set(F.struct("anchor", "start", "end")).alias("places"))
-    cut = F.expr("transform(places, p -> struct(p.anchor, p.start, substring(data, cast(p.start + 1 as int), cast(p.end - p.start as int)) as data))")
+    places = judged.where("nth = 1").groupBy("doc", "version").agg(F.collect_set(F.struct("anchor", "at", "start", "end")).alias("places"))
+    cut = F.expr("transform(places, p -> struct(p.anchor, p.at, substring(data, cast(p.start + 1 as int), cast(p.end - p.start as int)) as data))")
     around = docs.dropDuplicates(["doc", "version"]).join(places, ["doc", "version"]).select("doc", "version", F.inline(cut))
     around = around.repartition("anchor").sortWithinPartitions("anchor")
 

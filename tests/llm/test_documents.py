@@ -15,6 +15,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from accesslens.llm import decontaminate, langid, line_dedup, packing, pii, quality, repeats, secret_scan, simhash, warc
@@ -268,6 +269,22 @@ def test_repeated_passages(docs, texts):
         assert got[3 * i] == (len(data), len(data) - len(kept), spans, kept)
 
 
+def test_repeats_around_an_anchor_are_one_range():
+    rng = np.random.default_rng(9)
+    shared = rng.bytes(400)
+    texts = [shared, rng.bytes(150) + shared[50:350] + rng.bytes(90), shared[200:320]]
+    rows = []
+    for doc, data in enumerate(texts):
+        at, anchor, _, start, end = repeats.anchors(data)
+        rows += [(doc, 0, *row, data[a:b]) for *row, a, b in zip(anchor.tolist(), at.tolist(), start, end)]
+    rows = pd.DataFrame(rows, columns=["doc", "version", "anchor", "at", "data"])
+    found = repeats.repeated_in(rows)
+    assert 0 < len(found) <= len(rows)
+    for doc, covered in ((0, []), (1, [*range(150, 450)]), (2, [*range(120)])):
+        mine = found[found["doc"] == doc]
+        assert sorted({i for a, b in zip(mine["start"], mine["end"]) for i in range(a, b)}) == covered
+
+
 def test_archives_give_every_page_back(spark):
     pages = [(i, f"http://x.example/{i}", None if i == 4 else "" if i == 5 else f"<p>é {i % 7}</p>" * 200) for i in range(40)]
     target = new_location(spark, "test-archives")
